@@ -81,5 +81,10 @@ def shape(dtype) -> str:
 
 
 def matches(actual: StructType, declared: StructType) -> bool:
-    """True when ``actual`` has the declared column names and types, in order."""
-    return shape(actual) == shape(declared)
+    """True when ``actual`` has exactly the declared columns and types (any order).
+
+    Nested types are compared whole, field order included.
+    """
+    def columns(schema: StructType) -> dict[str, str]:
+        return {f.name: shape(f.dataType) for f in schema.fields}
+    return len(actual.fields) == len(declared.fields) and columns(actual) == columns(declared)
