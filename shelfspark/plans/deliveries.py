@@ -35,7 +35,7 @@ def weekly_new_items_csv_records(spark: SparkSession, source, as_of=None,
     report = new_items.weekly_new_items_by_location(spark, source, as_of, locations)
     return numbered_csv_records(
         report.withColumn("location", F.col("location_code")), "location", new_items.REPORT_COLUMNS,
-        new_items.REPORT_ORDER, header=new_items.REPORT_LABELS if header else None, parts=list(locations))
+        new_items.report_order(), header=new_items.REPORT_LABELS if header else None, parts=list(locations))
 
 
 def weekly_new_items_csv(spark: SparkSession, source, as_of=None, locations=new_items.DEFAULT_LOCATIONS,

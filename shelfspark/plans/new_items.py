@@ -36,9 +36,9 @@ REPORT_COLUMNS = ["bib_number", "location_code", "call_number", "author", "title
 REPORT_LABELS = ["Bib Record Num", "location_code", "Call#", "Author", "Title", "Barcode",
                  "Series Info", "Item Count", "Order Count", "Hold Count"]
 
-# Report order; the bib number only breaks ties so that row numbers are stable.
-REPORT_ORDER = [F.asc_nulls_last("location_code"), F.asc_nulls_last("call_number"),
-                F.asc_nulls_last("author"), F.asc_nulls_last("title"), F.asc_nulls_last("bib_number")]
+def report_order() -> list:
+    """Report order; the bib number only breaks ties so that row numbers are stable."""
+    return [F.asc_nulls_last(c) for c in ("location_code", "call_number", "author", "title", "bib_number")]
 
 
 def countable(status_col: str = "item_status_code"):
@@ -185,7 +185,7 @@ def weekly_new_items(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Weekly new-items report, ordered by location, call number, author, title."""
     tables = library_tables(spark, source)
     new = new_item_rows(tables, resolve_as_of(as_of))
-    return report_rows(tables, new).orderBy(*REPORT_ORDER)
+    return report_rows(tables, new).orderBy(*report_order())
 
 
 def weekly_new_items_by_location(spark: SparkSession, source, as_of=None,
@@ -198,7 +198,7 @@ def weekly_new_items_by_location(spark: SparkSession, source, as_of=None,
     tables = library_tables(spark, source)
     new = (new_item_rows(tables, resolve_as_of(as_of))
            .filter(F.col("location_code").isin(list(locations))))
-    return report_rows(tables, new).orderBy(*REPORT_ORDER)
+    return report_rows(tables, new).orderBy(*report_order())
 
 
 DEFAULT_BACKFILL_RUNS = [dt.datetime(2025, 11, 5, 12, tzinfo=dt.timezone.utc) + dt.timedelta(days=7 * i)
@@ -228,7 +228,7 @@ def weekly_new_items_backfill(spark: SparkSession, source, runs=None) -> DataFra
     """Weekly reports of past run instants, tagged with ``run_as_of``."""
     tables = library_tables(spark, source)
     rows = weekly_new_items_backfill_rows(tables, runs or DEFAULT_BACKFILL_RUNS)
-    return rows.orderBy("run_as_of", *REPORT_ORDER)
+    return rows.orderBy("run_as_of", *report_order())
 
 
 def new_item_location_counts(spark: SparkSession, source, as_of=None) -> DataFrame:
