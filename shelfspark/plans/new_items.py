@@ -145,12 +145,23 @@ def _report(tables: LibraryTables, new: DataFrame, run: tuple[str, ...]) -> Data
     items = new.select(*run, F.col("id").alias("item_record_id"), "barcode", "location_code",
                        "item_status_code")
     links = tables.bib_record_item_record_link.select("bib_record_id", "item_record_id").distinct()
+    # New items are a few percent of all items: the records the report needs
+    # (new items and the bibs they link to) are found first from the item and
+    # link scans, and every per-record input is reduced to them before its
+    # shuffle.  Adaptive execution broadcasts this small key set.
+    new_ids = new.select(F.col("id").alias("item_record_id")).distinct()
+    needed_bibs = links.join(new_ids, "item_record_id", "left_semi").select("bib_record_id").distinct()
+    needed = new_ids.select(F.col("item_record_id").alias("record_id")).unionByName(
+        needed_bibs.select(F.col("bib_record_id").alias("record_id")))
+    hold_counts = (tables.holds.select("id", "record_id").join(needed, "record_id", "left_semi")
+                   .dropDuplicates(["id"]).groupBy("record_id").agg(F.count(F.lit(1)).alias("n")))
+
     bibs = (tables.record_metadata.filter(F.col("record_type_code") == "b")
             .select(F.col("id").alias("bib_record_id"), "record_num")
             .join(tables.bib_record_property.select("bib_record_id", "best_title", "best_author"),
                   "bib_record_id"))
     numbers = call_numbers(tables, new.select("id").distinct()).drop("entries")
-    item_holds = holds_per_record(tables).withColumnRenamed("record_id", "item_record_id")
+    item_holds = hold_counts.withColumnRenamed("record_id", "item_record_id")
 
     tuples = (items.join(links, "item_record_id")
               .join(numbers, "item_record_id")
@@ -160,11 +171,9 @@ def _report(tables: LibraryTables, new: DataFrame, run: tuple[str, ...]) -> Data
         F.count_distinct(F.when(countable(), F.col("item_record_id"))).alias("item_count"),
         F.sum(F.coalesce("n", F.lit(0))).alias("item_holds"))
 
-    needed = grouped.select("bib_record_id").distinct()
-    series = series_per_bib(tables).join(needed, "bib_record_id", "left_semi")
-    orders = order_counts_per_bib(tables).join(needed, "bib_record_id", "left_semi")
-    bib_holds = (holds_per_record(tables).withColumnRenamed("record_id", "bib_record_id")
-                 .join(needed, "bib_record_id", "left_semi"))
+    series = series_per_bib(tables.restricted("phrase_entry", "record_id", needed_bibs))
+    orders = order_counts_per_bib(tables.restricted("order_record", "bib_record_id", needed_bibs))
+    bib_holds = hold_counts.withColumnRenamed("record_id", "bib_record_id")
 
     report = (grouped.join(bibs, "bib_record_id")
               .join(series, "bib_record_id", "left")

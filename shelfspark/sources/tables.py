@@ -55,6 +55,19 @@ class LibraryTables:
             raise AttributeError(name)
         return self.table(name)
 
+    def restricted(self, name: str, column: str, keys: DataFrame) -> "LibraryTables":
+        """A view of these tables where ``name`` keeps only rows whose ``column`` is in ``keys``.
+
+        ``keys`` has one column of key values.  Plans written against whole
+        tables can so be run on the rows a report needs.
+        """
+        key = keys.columns[0]
+        reduced = self.table(name).join(keys.withColumnRenamed(key, column), column, "left_semi")
+        view = LibraryTables(self.spark, self._reader, self.label)
+        view._frames = dict(self._frames)
+        view._frames[name] = reduced
+        return view
+
     def register(self, names=TABLE_NAMES) -> list[str]:
         """Register the tables as temporary views for SQL reports."""
         for name in names:
