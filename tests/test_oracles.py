@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import partial
 
 import pytest
@@ -70,12 +71,10 @@ def test_report_matches_sql(spark, sf001, name):
     assert_matches(REPORTS[name](spark, sf001), sf001, name)
 
 
-@pytest.mark.parametrize("name", ["trending_titles", "weekly_new_items", "checkin_errors", "expiring_patrons"])
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_report_matches_sql_on_odd_rows(spark, name):
-    import os
-    odd = os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")) \
-        else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    # Small tables with nulls, repeated rows and repeated keys, beside the scale folders.
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables")
     assert_matches(REPORTS[name](spark, odd), odd, name)
