@@ -91,7 +91,10 @@ def scope(tables: LibraryTables, profile: HoldingsProfile) -> DataFrame:
                  .select("bib_record_id", F.lit(False).alias("via_items"), F.lit(True).alias("via_orders")))
     flags = (by_items.unionByName(by_orders).groupBy("bib_record_id")
              .agg(F.max("via_items").alias("via_items"), F.max("via_orders").alias("via_orders")))
-    return flags.join(single_volume(tables).select("bib_record_id"), "bib_record_id", "left_semi")
+    # An inner join with the (distinct) single-volume bibs, rather than a semi
+    # join, keeps Catalyst from copying the single-volume plan into both union
+    # branches.
+    return single_volume(tables).select("bib_record_id").join(flags, "bib_record_id")
 
 
 def vendor_scope_bibs(spark: SparkSession, source, libraries=("blm", "con")) -> DataFrame:
