@@ -104,8 +104,10 @@ def detections(tables: LibraryTables, as_of: dt.datetime, messages: DataFrame |
     users = broadcast_if_small(tables.iii_user.select(
         F.col("name").alias("origin_loc"), F.col("statistic_group_code_num").alias("checkin_stat_group_code")))
     rows = rows.join(groups, "checkout_statistic_group_code_num").join(users, "origin_loc")
+    # Holds are first reduced to stuck items (a small set found from the item
+    # and checkout scans alone), then de-duplicated.
     item_holds = (tables.holds.select(F.col("id").alias("hold_id"), F.col("record_id").alias("item_record_id"))
-                  .join(rows.select("item_record_id").distinct(), "item_record_id", "left_semi")
+                  .join(stuck_items(tables).select("item_record_id"), "item_record_id", "left_semi")
                   .dropDuplicates(["hold_id"]))
     return rows.join(item_holds, "item_record_id", "left")
 
