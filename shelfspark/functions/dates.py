@@ -89,8 +89,3 @@ def utc_text(ts: Column) -> Column:
 def long_date(ts: Column) -> Column:
     """``Mon DD, YYYY`` with an English month abbreviation, as 'Feb 13, 2026'."""
     return F.date_format(ts, "MMM dd, yyyy")
-
-
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """Whole seconds from ``earlier`` to ``later`` (floor of the microsecond gap)."""
-    return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000)).cast("bigint")

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.session import checkpoint_root
+
 
 def misra_gries(df: DataFrame, key: str, counters: int) -> DataFrame:
     """Approximate counts ``(key, estimate)`` of the frequent values of ``key``.
@@ -44,7 +46,9 @@ def misra_gries(df: DataFrame, key: str, counters: int) -> DataFrame:
         yield pd.DataFrame({key: counts.index.to_numpy(), "estimate": counts.to_numpy(dtype="int64")})
 
     partial = df.select(key).filter(F.col(key).isNotNull()).mapInPandas(summarise, schema)
-    merged = partial.groupBy(key).agg(F.sum("estimate").alias("estimate"))
+    # Kept, since a second run could see the rows in another order and reduce them otherwise.
+    checkpoint_root(df.sparkSession)
+    merged = partial.groupBy(key).agg(F.sum("estimate").alias("estimate")).checkpoint()
     # Second reduction: subtract the (counters+1)-th largest merged count.
     # Only that one number reaches the driver.
     top = merged.orderBy(F.desc("estimate")).limit(counters + 1).agg(

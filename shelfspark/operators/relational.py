@@ -7,28 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension tables broadcast by ``broadcast_if_small`` must stay under this
-# many rows; staff logins and statistic groups are a few hundred.
-SMALL_TABLE_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    A larger table is returned unchanged, so the join falls back to a
-    shuffle join that adaptive execution plans from runtime sizes.  The
-    check reads at most ``max_rows + 1`` rows.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def distinct_holds(holds: DataFrame, *columns: str) -> DataFrame:
-    """One row per hold id (rows sharing an id are copies of one hold)."""
-    cols = list(dict.fromkeys(["id", *columns]))
-    return holds.select(*cols).dropDuplicates(["id"])
-
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their rank 1..n.

@@ -23,7 +23,6 @@ from shelfspark.functions.dates import resolve_as_of, utc_text
 from shelfspark.functions.text import percent_encode
 from shelfspark.functions.transit import (TRANSIT_MARKER, destination, message_time, origin_login,
                                           time_text)
-from shelfspark.operators.relational import broadcast_if_small
 from shelfspark.sources.tables import LibraryTables, library_tables
 
 # Messages younger than this may still be followed by the check-in.
@@ -98,11 +97,10 @@ def detections(tables: LibraryTables, as_of: dt.datetime, messages: DataFrame |
     rows = (stuck_messages(tables, messages)
             .filter(F.col("message_time").isNotNull()
                     & (F.unix_micros("message_time") < F.lit(cutoff_micros))))
-    groups = broadcast_if_small(tables.statistic_group.select(
-        F.col("code").alias("checkout_statistic_group_code_num"),
-        F.col("name").alias("checkout_stat_group_name")))
-    users = broadcast_if_small(tables.iii_user.select(
-        F.col("name").alias("origin_loc"), F.col("statistic_group_code_num").alias("checkin_stat_group_code")))
+    groups = tables.statistic_group.select(
+        F.col("code").alias("checkout_statistic_group_code_num"), F.col("name").alias("checkout_stat_group_name"))
+    users = tables.iii_user.select(
+        F.col("name").alias("origin_loc"), F.col("statistic_group_code_num").alias("checkin_stat_group_code"))
     rows = rows.join(groups, "checkout_statistic_group_code_num").join(users, "origin_loc")
     # Holds are first reduced to stuck items (a small set found from the item
     # and checkout scans alone), then de-duplicated.
@@ -170,9 +168,8 @@ def unknown_transit_logins(spark: SparkSession, source) -> DataFrame:
     """Sending logins of in-transit messages that match no staff login."""
     tables = library_tables(spark, source)
     names = tables.iii_user.select("name")
-    exact = broadcast_if_small(names.select(F.col("name").alias("origin_loc")))
-    lowered = broadcast_if_small(names.select(F.lower("name").alias("_lower")).distinct()
-                                 .withColumn("case_only", F.lit(True)))
+    exact = names.select(F.col("name").alias("origin_loc"))
+    lowered = names.select(F.lower("name").alias("_lower")).distinct().withColumn("case_only", F.lit(True))
     unknown = (transit_rows(tables).select("origin_loc", "record_id")
                .join(exact, "origin_loc", "left_anti"))
     counts = unknown.groupBy("origin_loc").agg(F.count(F.lit(1)).alias("messages"),

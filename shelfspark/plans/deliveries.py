@@ -15,11 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.functions.dates import resolve_as_of, resolve_date
+from shelfspark.functions.dates import in_days, on_day, resolve_as_of, resolve_date
 from shelfspark.plans import checkin, holdings, holds, new_items, patrons
 from shelfspark.session import work_dir
 from shelfspark.sinks.files import numbered_csv_records, write_line_files, write_marc_files
-from shelfspark.sinks.tables import append_new_keys, overwrite_partitions, read_table, staged, upsert
+from shelfspark.sinks.tables import (append_new_keys, overwrite_partitions, read_table, staged, upsert,
+                                     without_keys)
 from shelfspark.sources.tables import library_tables
 
 TRENDING_COLUMNS = ["rank", "bib_number", "title", "author", "holds_on_title"]
@@ -29,6 +30,45 @@ def _output(spark: SparkSession, source, job: str, path: str | None) -> str:
     return path or work_dir(spark, source, job)
 
 
+def weekly_new_items_by_location(spark: SparkSession, source, as_of=None, locations=new_items.DEFAULT_LOCATIONS,
+                                 output: str | None = None) -> DataFrame:
+    """Write the weekly report of each listed location on its own; returns all their rows in report order.
+
+    Reports lie in ``<output>/location=<code>/`` as Parquet.  A location
+    without new items gets an empty report.
+    """
+    report = staged(new_items.weekly_new_items_by_location(spark, source, as_of, locations))
+    overwrite_partitions(report.withColumn("location", F.col("location_code")),
+                         _output(spark, source, "weekly_new_items_by_location", output), ["location"],
+                         covers=[{"location": code} for code in locations])
+    return report.orderBy(*new_items.report_order())
+
+
+def weekly_new_items_backfill(spark: SparkSession, source, runs=None, output: str | None = None) -> DataFrame:
+    """Write the weekly reports of past run instants, one partition a run; returns all their rows.
+
+    All runs that are still missing are computed in one job.  A run counts as
+    finished once its reports are committed, and is not computed again after
+    a restart.
+    """
+    instants = {f"{resolve_as_of(r):%Y%m%dT%H%M%S.%f}": resolve_as_of(r)
+                for r in runs or new_items.DEFAULT_BACKFILL_RUNS}
+    base = _output(spark, source, "weekly_new_items_backfill", output)
+    finished = read_table(spark, f"{base}/finished", "run string")
+    done = set() if finished is None else {r["run"] for r in finished.distinct().collect()}
+    missing = [key for key in instants if key not in done]
+    run_key = F.date_format("run_as_of", "yyyyMMdd'T'HHmmss.SSSSSS")
+    rows = new_items.weekly_new_items_backfill_rows(library_tables(spark, source), list(instants.values()))
+    if missing:
+        fresh = new_items.weekly_new_items_backfill_rows(library_tables(spark, source), [instants[k] for k in missing])
+        overwrite_partitions(fresh.withColumn("run", run_key), f"{base}/reports", ["run"],
+                             covers=[{"run": key} for key in missing])
+        spark.createDataFrame([(key,) for key in missing], "run string").write.mode("append").parquet(f"{base}/finished")
+    stored = read_table(spark, f"{base}/reports", rows.withColumn("run", run_key).schema)
+    return (stored.filter(F.col("run").isin(list(instants))).drop("run")
+            .orderBy("run_as_of", *new_items.report_order()))
+
+
 def weekly_new_items_csv_records(spark: SparkSession, source, as_of=None,
                                  locations=new_items.DEFAULT_LOCATIONS, header: bool = False) -> DataFrame:
     """The per-location CSV lines of the weekly report (not written)."""
@@ -45,7 +85,7 @@ def weekly_new_items_csv(spark: SparkSession, source, as_of=None, locations=new_
     Files go to ``<output>/location=<code>/``; a location without new items
     gets an empty file.
     """
-    records = staged(weekly_new_items_csv_records(spark, source, as_of, locations, header), spark, "csv")
+    records = staged(weekly_new_items_csv_records(spark, source, as_of, locations, header))
     job = "weekly_new_items_labeled_csv" if header else "weekly_new_items_csv"
     write_line_files(records, _output(spark, source, job, output), "location", parts=list(locations))
     return records.orderBy("location", "row_number")
@@ -62,7 +102,7 @@ def trending_titles_csv(spark: SparkSession, source, as_of=None, days: int = 7,
     """Write the trending report as one UTF-8 CSV file with a header; returns its lines."""
     report = holds.trending_titles(spark, source, as_of, days, k).withColumn("report", F.lit("trending"))
     records = staged(numbered_csv_records(report, "report", TRENDING_COLUMNS, [F.col("rank")],
-                                          header=TRENDING_COLUMNS, parts=["trending"]), spark, "csv")
+                                          header=TRENDING_COLUMNS, parts=["trending"]))
     write_line_files(records, _output(spark, source, "trending_titles_csv", output), "report",
                      parts=["trending"])
     return records.select("row_number", "record").orderBy("row_number")
@@ -78,25 +118,21 @@ def expiry_notice_outbox(spark: SparkSession, source, as_of=None, days: int = 30
     expiry date, so reruns and restarts replace rather than add.
     """
     tables = library_tables(spark, source)
-    target = resolve_as_of(as_of).date() + dt.timedelta(days=days)
-    return _write_notices(spark, tables, target, target, _output(spark, source, "expiry_notice_outbox", outbox),
-                          subject, text_template, html_template, skip_existing=False)
-
-
-def _write_notices(spark, tables, first_day, last_day, path, subject, text_template, html_template,
-                   skip_existing: bool) -> DataFrame:
-    from shelfspark.functions.dates import in_days
-
-    candidates = patrons.notice_candidates(tables, in_days(F.col("expiration_date_gmt"), first_day, last_day))
-    messages = patrons.notice_messages(patrons.notice_rows(candidates, keep_date=True), subject,
-                                       text_template, html_template)
-    keys = ["patron_id", "expires_on", "expiry_date"]
-    if skip_existing:
-        existing = read_table(spark, path)
-        if existing is not None:
-            messages = messages.join(existing.select(*keys), keys, "left_anti")
-    messages = staged(messages, spark, "outbox")
-    upsert(messages, path, keys, ["expiry_date"])
+    as_of = resolve_as_of(as_of)
+    expiring = on_day(F.col("expiration_date_gmt"), as_of.date() + dt.timedelta(days=days))
+    notices = patrons.notice_rows(patrons.notice_candidates(tables, expiring), keep_date=True)
+    return _queue_notices(notices, _output(spark, source, "expiry_notice_outbox", outbox), f"daily {as_of.date()}",
+                          subject, text_template, html_template)
+
+
+NOTICE_KEYS = ["patron_id", "expires_on", "expiry_date"]
+
+
+def _queue_notices(notices: DataFrame, path: str, queued_by: str, subject: str, text_template: str,
+                   html_template: str) -> DataFrame:
+    """Upsert the messages of ``notices`` into the outbox, marked with the run that queued them."""
+    messages = staged(patrons.notice_messages(notices, subject, text_template, html_template))
+    upsert(messages.withColumn("queued_by", F.lit(queued_by)), path, NOTICE_KEYS, ["expiry_date"])
     return messages.drop("expiry_date")
 
 
@@ -105,23 +141,33 @@ def run_expiry_notice_catchup(spark: SparkSession, source, as_of=None, last_run=
     """Catch up on missed daily notice runs, then record this run in the job state.
 
     The last successful run date comes from ``last_run`` or else from the
-    state table (a week before as_of when there is none).  Notices already
-    in the outbox are not repeated.  Returns the notices added.
+    latest earlier run in the state table (a week before as_of when there is
+    none).  Notices that another run has put in the outbox are not repeated.
+    Returns the patrons this run serves; running it again for the same as_of
+    returns and queues the same ones, so a restart loses nobody.
     """
     tables = library_tables(spark, source)
     as_of = resolve_as_of(as_of)
-    state_path = _output(spark, source, "expiry_notice_state", state)
+    state_path = _output(spark, source, "expiry_notice_catchup/state", state)
+    outbox_path = _output(spark, source, "expiry_notice_catchup/outbox", outbox)
     if last_run is None:
-        recorded = read_table(spark, state_path)
-        last = recorded.agg(F.max("run_date")).first()[0] if recorded is not None else None
+        recorded = read_table(spark, state_path, "completed_for timestamp, run_date date")
+        last = (recorded.filter(F.col("run_date") < F.lit(as_of.date())).agg(F.max("run_date")).first()[0]
+                if recorded is not None else None)
         last_run = last or as_of.date() - dt.timedelta(days=7)
     first_day, last_day = patrons.catchup_window(as_of, resolve_date(last_run), days)
-    added = _write_notices(spark, tables, first_day, last_day,
-                           _output(spark, source, "expiry_notice_outbox", outbox), patrons.NOTICE_SUBJECT,
-                           patrons.TEXT_TEMPLATE, patrons.HTML_TEMPLATE, skip_existing=True)
-    state_row = spark.createDataFrame([(as_of.date(), as_of)], "run_date date, completed_for timestamp")
+    expiring = in_days(F.col("expiration_date_gmt"), first_day, last_day)
+    notices = patrons.notice_rows(patrons.notice_candidates(tables, expiring), keep_date=True)
+    queued_by = f"catch-up {as_of.isoformat()}"
+    queued = read_table(spark, outbox_path, "patron_id bigint, expires_on string, queued_by string, expiry_date date")
+    if queued is not None:
+        notices = without_keys(notices, queued.filter(F.col("queued_by") != queued_by), NOTICE_KEYS)
+    notices = staged(notices)
+    _queue_notices(notices, outbox_path, queued_by, patrons.NOTICE_SUBJECT, patrons.TEXT_TEMPLATE,
+                   patrons.HTML_TEMPLATE)
+    state_row = spark.createDataFrame([(as_of, as_of.date())], "completed_for timestamp, run_date date")
     overwrite_partitions(state_row, state_path, ["run_date"])
-    return added
+    return notices.drop("expiry_date")
 
 
 def checkin_error_audit_log(spark: SparkSession, source, run_ts=None, log: str | None = None) -> DataFrame:
@@ -135,9 +181,16 @@ def checkin_error_audit_log(spark: SparkSession, source, run_ts=None, log: str |
     rows = checkin.detections(tables, run_ts)
     errors = rows.select(F.lit(run_ts).alias("run_ts"), *checkin.error_columns(rows))
     path = _output(spark, source, "checkin_error_audit_log", log)
-    overwrite_partitions(errors.withColumn("run_key", F.date_format("run_ts", "yyyyMMdd'T'HHmmss.SSSSSS")),
-                         path, ["run_key"])
-    return spark.read.parquet(path).drop("run_key")
+    errors = errors.withColumn("run_key", F.date_format("run_ts", "yyyyMMdd'T'HHmmss.SSSSSS"))
+    overwrite_partitions(errors, path, ["run_key"], covers=[{"run_key": f"{run_ts:%Y%m%dT%H%M%S.%f}"}])
+    return read_table(spark, path, errors.schema).drop("run_key")
+
+
+def checkin_error_rejects(spark: SparkSession, source, output: str | None = None) -> DataFrame:
+    """Replace the table of unreadable messages, kept beside the audit log; returns its rows."""
+    rejects = staged(checkin.checkin_error_rejects(spark, source))
+    rejects.write.mode("overwrite").parquet(_output(spark, source, "checkin_error_rejects", output))
+    return rejects
 
 
 def issue_checkin_actions(spark: SparkSession, source, as_of=None, actions: str | None = None,
@@ -150,7 +203,7 @@ def issue_checkin_actions(spark: SparkSession, source, as_of=None, actions: str
     """
     as_of = resolve_as_of(as_of)
     checkin_error_audit_log(spark, source, as_of, log)
-    requests = staged(checkin.checkin_actions(spark, source, as_of), spark, "actions")
+    requests = staged(checkin.checkin_actions(spark, source, as_of))
     append_new_keys(requests.withColumn("issued_at", F.lit(as_of)),
                     _output(spark, source, "checkin_actions", actions),
                     ["barcode", "username", "checkin_stat_group_code"])
@@ -165,15 +218,10 @@ def vendor_holdings_by_library(spark: SparkSession, source, as_of=None, librarie
     without rows still gets an (empty) partition.  Returns the rows written.
     """
     run_date = resolve_as_of(as_of).date()
-    rows = staged(holdings.vendor_holdings_rows(spark, source, as_of, libraries), spark, "holdings")
+    rows = staged(holdings.vendor_holdings_rows(spark, source, as_of, libraries))
     path = _output(spark, source, "vendor_holdings_by_library", output)
-    overwrite_partitions(rows, path, ["library", "run_date"])
-    for library in libraries:
-        name = holdings.profile_of(library).library
-        part = f"{path}/library={name}/run_date={run_date.isoformat()}"
-        if read_table(spark, part) is None:
-            spark.createDataFrame([], "record_id bigint, control_number string, isbns string") \
-                .coalesce(1).write.mode("overwrite").parquet(part)
+    overwrite_partitions(rows, path, ["library", "run_date"], covers=[
+        {"library": holdings.profile_of(library).library, "run_date": run_date.isoformat()} for library in libraries])
     return rows
 
 
@@ -186,40 +234,35 @@ def vendor_holdings_marc(spark: SparkSession, source, library: str = "blm", as_o
     tables = library_tables(spark, source)
     profile = holdings.profile_of(library)
     run_date = resolve_as_of(as_of).date()
-    records = staged(holdings.marc_records(holdings.extract_rows(tables, profile), profile.library),
-                     spark, "marc")
+    records = staged(holdings.marc_records(holdings.extract_rows(tables, profile), profile.library))
     base = f"{_output(spark, source, 'vendor_holdings_marc', output)}/run_date={run_date.isoformat()}"
     write_marc_files(records.filter(~F.col("oversized")), f"{base}/files", [profile.library])
-    overwrite_partitions(records.filter(F.col("oversized")), f"{base}/rejects", ["library"])
+    overwrite_partitions(records.filter(F.col("oversized")), f"{base}/rejects", ["library"],
+                         covers=[{"library": profile.library}])
     return (records.filter(~F.col("oversized"))
             .select("library", "record_id", "record", "record_length"))
 
 
 def vendor_holdings_delta(spark: SparkSession, source, as_of=None, previous: DataFrame | None = None,
-                          libraries=("blm", "con"), snapshots: str | None = None) -> DataFrame:
+                          libraries=("blm", "con")) -> DataFrame:
     """Holdings added, changed or withdrawn since the previous extract.
 
     The current extract (both libraries) is compared by (library,
-    record_id, control_number) with ``previous`` or, by default, with the
-    latest earlier snapshot written by ``vendor_holdings_by_library`` to
-    ``snapshots``.  Rows: library, record_id, control_number, isbns (the new
-    value; the old one for withdrawals) and change: 'added', 'changed' or
+    record_id, control_number) with ``previous`` or, by default, with each
+    library's latest extract before as_of's date in the table
+    ``vendor_extract``.  Rows: library, record_id, control_number, isbns (the
+    new value; the old one for withdrawals) and change: 'added', 'changed' or
     'withdrawn'.  Without a previous extract everything is 'added'.
     """
     run_date = resolve_as_of(as_of).date()
-    current = holdings.vendor_holdings_rows(spark, source, as_of, libraries).drop("run_date")
-    if previous is None:
-        stored = read_table(spark, _output(spark, source, "vendor_holdings_by_library", snapshots))
-        if stored is not None:
-            earlier = stored.filter(F.col("run_date") < F.lit(run_date))
-            latest = earlier.groupBy("library").agg(F.max("run_date").alias("run_date"))
-            previous = earlier.join(latest, ["library", "run_date"], "left_semi").drop("run_date")
+    current = holdings.vendor_holdings_rows(spark, source, as_of, libraries)
     if previous is None:
-        previous = spark.createDataFrame([], "library string, record_id bigint, control_number string, "
-                                             "isbns string")
+        sent = library_tables(spark, source).raw("vendor_extract").filter(F.col("run_date") < F.lit(run_date))
+        latest = sent.groupBy("library").agg(F.max("run_date").alias("run_date"))
+        previous = sent.join(latest, ["library", "run_date"], "left_semi")
     keys = ["library", "record_id", "control_number"]
-    old = previous.select(*keys, F.col("isbns").alias("old_isbns"))
-    new = current.select(*keys, F.col("isbns").alias("new_isbns"))
+    new, old = [rows.groupBy(*keys).agg(F.min("isbns").alias(name))  # equal numbers of a record are one holding
+                for rows, name in ((current, "new_isbns"), (previous, "old_isbns"))]
     change = (F.when(F.col("old_isbns").isNull(), F.lit("added"))
               .when(F.col("new_isbns").isNull(), F.lit("withdrawn"))
               .when(F.col("old_isbns") != F.col("new_isbns"), F.lit("changed")))
@@ -252,9 +295,6 @@ def sql_report(spark: SparkSession, source, query: str = DEFAULT_REPORT_SQL, arg
     return spark.sql(query, args=args or {})
 
 
-MANIFEST_SCHEMA = "report string, part string, rows bigint"
-
-
 def weekly_run_manifest(spark: SparkSession, source, as_of=None, locations=new_items.DEFAULT_LOCATIONS,
                         output: str | None = None) -> DataFrame:
     """Entry point of the weekly run: write every weekly output, then its manifest row.
@@ -273,7 +313,7 @@ def weekly_run_manifest(spark: SparkSession, source, as_of=None, locations=new_i
     expected = ([("weekly_new_items_by_location", loc) for loc in locations]
                 + [("trending_titles", ""), ("vendor_holdings", "blm"), ("vendor_holdings", "con")])
 
-    recorded = read_table(spark, manifest_path)
+    recorded = read_table(spark, manifest_path, "report string, part string, rows bigint, run_date date")
     done: set[tuple[str, str]] = set()
     if recorded is not None:
         rows = recorded.filter(F.col("run_date") == F.lit(run_date)).select("report", "part").collect()

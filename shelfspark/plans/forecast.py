@@ -96,6 +96,5 @@ def hold_demand_forecast(spark: SparkSession, source, as_of=None, lags: int = 4,
     errors = counts.agg(*[F.avg(F.abs(expr - F.col("w1"))).alias(name)
                           for name, expr in validation.items()]).first().asDict()
     best = min(errors, key=lambda name: (errors[name], name != "last_week"))
-    shifted = counts.select("bib_record_id", *[F.col(f"w{w}").alias(f"w{w - 1}") for w in range(1, weeks + 1)])
     forecast = candidates(0, lags, coefficients)[best]
-    return shifted.select("bib_record_id", F.greatest(forecast, F.lit(0.0)).cast("double").alias("predicted_holds"))
+    return counts.select("bib_record_id", F.greatest(forecast, F.lit(0.0)).cast("double").alias("predicted_holds"))

@@ -32,17 +32,21 @@ def item_first_bib(tables: LibraryTables) -> DataFrame:
 def resolve_to_bib(df: DataFrame, tables: LibraryTables, record_col: str = "record_id") -> DataFrame:
     """Adds ``record_type_code`` and ``bib_record_id`` for the record in ``record_col``.
 
+    Each record is resolved once; its rows, which for one title may be a tenth
+    of all, then take part in a single join, whose large partitions adaptive
+    execution can split.
+
     Type b is the bib itself, type i the smallest linked bib; anything else,
     unknown records and unlinked items give null.
     """
     types = tables.record_metadata.select(F.col("id").alias("_rid"), "record_type_code")
     firsts = item_first_bib(tables).withColumnRenamed("item_record_id", "_iid")
-    joined = (df.join(types, F.col(record_col) == F.col("_rid"), "left")
-              .join(firsts, (F.col(record_col) == F.col("_iid")) & (F.col("record_type_code") == "i"),
-                    "left"))
-    bib = (F.when(F.col("record_type_code") == "b", F.col(record_col))
+    bib = (F.when(F.col("record_type_code") == "b", F.col("_rid"))
            .when(F.col("record_type_code") == "i", F.col("item_bib_id")))
-    return joined.withColumn("bib_record_id", bib).drop("_rid", "_iid", "item_bib_id")
+    records = (df.select(F.col(record_col).alias("_rid")).distinct().join(types, "_rid")
+               .join(firsts, F.col("_rid") == F.col("_iid"), "left")
+               .select("_rid", "record_type_code", bib.alias("bib_record_id")))
+    return df.join(records, F.col(record_col) == F.col("_rid"), "left").drop("_rid")
 
 
 def holds_per_record(tables: LibraryTables, window: Column | None = None,

@@ -153,8 +153,8 @@ def _report(tables: LibraryTables, new: DataFrame, run: tuple[str, ...]) -> Data
     needed_bibs = links.join(new_ids, "item_record_id", "left_semi").select("bib_record_id").distinct()
     needed = new_ids.select(F.col("item_record_id").alias("record_id")).unionByName(
         needed_bibs.select(F.col("bib_record_id").alias("record_id")))
-    hold_counts = (tables.holds.select("id", "record_id").join(needed, "record_id", "left_semi")
-                   .dropDuplicates(["id"]).groupBy("record_id").agg(F.count(F.lit(1)).alias("n")))
+    # Holds are counted first: one title may have a tenth of them, and joins see one row for it.
+    hold_counts = holds_per_record(tables).join(needed, "record_id", "left_semi")
 
     bibs = (tables.record_metadata.filter(F.col("record_type_code") == "b")
             .select(F.col("id").alias("bib_record_id"), "record_num")

@@ -9,6 +9,7 @@ e-mail are each the smallest non-null value, chosen independently.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,11 @@ HTML_TEMPLATE = (
     "<p>Thank you for using your library.</p></body></html>")
 
 
-def emails_per_patron(tables: LibraryTables) -> DataFrame:
-    """``(patron_id, email, email_count)`` for records with an e-mail field."""
+def emails_per_patron(tables: LibraryTables, patrons: DataFrame) -> DataFrame:
+    """``(patron_id, email, email_count)`` for those of ``patrons`` (by patron_id) with an e-mail field."""
     return (tables.varfield.filter(F.col("varfield_type_code") == "z")
-            .groupBy(F.col("record_id").alias("patron_id"))
+            .withColumnRenamed("record_id", "patron_id").join(patrons.select("patron_id"), "patron_id", "left_semi")
+            .groupBy("patron_id")
             .agg(F.min("content").alias("email"), F.count(F.lit(1)).alias("email_count")))
 
 
@@ -46,7 +48,7 @@ def patron_emails(spark: SparkSession, source) -> DataFrame:
     """Each patron's notice address (smallest non-null e-mail) and e-mail field count."""
     tables = library_tables(spark, source)
     patrons = tables.patron_record.select(F.col("id").alias("patron_id"))
-    return emails_per_patron(tables).join(patrons, "patron_id", "left_semi").select(
+    return emails_per_patron(tables, patrons).select(
         "patron_id", "email", F.col("email_count").cast("bigint"))
 
 
@@ -60,7 +62,7 @@ def notice_candidates(tables: LibraryTables, expiring: Column) -> DataFrame:
     patrons = (tables.patron_record
                .filter(expiring & F.col("ptype_code").isin(NOTIFIED_PTYPES))
                .select(F.col("id").alias("patron_id"), "ptype_code", "expiration_date_gmt", "names"))
-    return patrons.join(emails_per_patron(tables), "patron_id", "left")
+    return patrons.join(emails_per_patron(tables, patrons), "patron_id", "left")
 
 
 def notice_rows(candidates: DataFrame, keep_date: bool = False) -> DataFrame:
@@ -95,7 +97,7 @@ def expiry_notice_catchup(spark: SparkSession, source, as_of=None, last_run=None
 
     Expiry dates after ``last_run`` + ``days`` up to and including
     as_of + ``days`` are in scope.  ``last_run`` defaults to a week before
-    as_of; ``notices.run_expiry_notice_catchup`` reads it from the job state.
+    as_of; ``deliveries.run_expiry_notice_catchup`` reads it from the job state.
     """
     tables = library_tables(spark, source)
     as_of = resolve_as_of(as_of)
@@ -115,7 +117,8 @@ def patron_expiry_calendar(spark: SparkSession, source, as_of=None, horizon: int
     today = resolve_as_of(as_of).date()
     first, last = today + dt.timedelta(days=1), today + dt.timedelta(days=horizon)
     expiring = tables.patron_record.filter(in_days(F.col("expiration_date_gmt"), first, last))
-    emails = emails_per_patron(tables).withColumnRenamed("patron_id", "id")
+    emails = (emails_per_patron(tables, expiring.select(F.col("id").alias("patron_id")))
+              .withColumnRenamed("patron_id", "id"))
     facts = expiring.join(emails, "id", "left").select(
         F.to_date("expiration_date_gmt").alias("expiry_date"),
         (F.col("ptype_code").isin(NOTIFIED_PTYPES) & F.col("email_count").isNotNull()
@@ -146,20 +149,10 @@ def unreachable_expiring_patrons(spark: SparkSession, source, as_of=None, days:
 
 
 def fill_template(template: str, values: dict[str, Column]) -> Column:
-    """Concatenate a ``{name}`` template's literal pieces and the given columns."""
-    pieces: list[Column] = []
-    rest = template
-    while rest:
-        start = rest.find("{")
-        end = rest.find("}", start) if start >= 0 else -1
-        if start < 0 or end < 0 or rest[start + 1:end] not in values:
-            pieces.append(F.lit(rest))
-            break
-        if start:
-            pieces.append(F.lit(rest[:start]))
-        pieces.append(F.coalesce(values[rest[start + 1:end]], F.lit("")))
-        rest = rest[end + 1:]
-    return F.concat(*pieces) if pieces else F.lit("")
+    """Fill every ``{name}`` that ``values`` knows; all other braces are ordinary text."""
+    pieces = re.split(r"\{(" + "|".join(map(re.escape, values)) + r")\}", template)
+    return F.concat(*[F.coalesce(values[piece], F.lit("")) if i % 2 else F.lit(piece)
+                      for i, piece in enumerate(pieces)])
 
 
 def notice_messages(rows: DataFrame, subject: str = NOTICE_SUBJECT, text_template: str = TEXT_TEMPLATE,

@@ -10,8 +10,9 @@ fresh private folder of its own.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -56,7 +58,8 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """True if driver and tasks share one machine's disk; ``local-cluster`` stands in for a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -77,6 +80,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package on executors that do not have it installed."""
+    context = spark.sparkContext
+    name = f"{__package__}-{context.applicationId}.zip"
+    if name not in context._python_includes:
+        archive = f"{tempfile.mkdtemp(prefix=f'{__package__}-code-')}/{name}"
+        root = Path(__file__).parent
+        with zipfile.ZipFile(archive, "w") as out:
+            for file in sorted(root.rglob("*.py")):
+                out.write(file, file.relative_to(root.parent))
+        context.addPyFile(archive)
+
+
 def work_dir(spark: SparkSession, source, job: str) -> str:
     """Folder for a job's own tables, kept apart per source tables.
 
@@ -88,22 +104,19 @@ def work_dir(spark: SparkSession, source, job: str) -> str:
     return f"{checkpoint_root(spark)}/shelfspark/{digest}/{job}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file path behind ``path``, or None for remote file systems."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that ``path`` lies in, and the path as that system takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds data Spark can read."""
-    local = local_path(path)
-    if local is not None:
-        return os.path.exists(local)
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except Exception:
-        return False
+    """True if ``path`` exists; a file system that cannot be asked raises its own error."""
+    system, place = file_system(spark, path)
+    return system.exists(place)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` is a single file rather than a folder of files."""
+    system, place = file_system(spark, path)
+    return system.exists(place) and system.getFileStatus(place).isFile()

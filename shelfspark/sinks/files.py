@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import csv_field, csv_record
-from shelfspark.session import path_exists
+from shelfspark.session import file_system
 
 CRLF = "\r\n"
 
@@ -44,29 +44,34 @@ def numbered_csv_records(rows: DataFrame, part: str, columns: Sequence[str], ord
 
 
 def write_line_files(records: DataFrame, path: str, part: str, line_sep: str = CRLF,
-                     parts: Sequence[str] | None = None, order: str = "row_number") -> None:
+                     parts: Sequence[str] = (), order: str = "row_number") -> None:
     """Write each part's ``record`` lines in ``order`` to ``<path>/<part>=<value>/``.
 
     Rows are shuffled by part and sorted within each task, so every part is
-    one file in order.  Listed ``parts`` without rows get an empty file.
+    one file in order.  Listed ``parts`` without rows get an empty file, in
+    place of what an earlier run has left there.
     """
     (records.repartition(F.col(part)).sortWithinPartitions(part, order)
      .select(part, "record").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part).option("lineSep", line_sep).text(path))
-    if parts:
-        spark = records.sparkSession
-        for value in parts:
-            if not path_exists(spark, f"{path}/{part}={value}"):
-                (spark.createDataFrame([], "record string").coalesce(1).write.mode("overwrite")
-                 .option("lineSep", line_sep).text(f"{path}/{part}={value}"))
+    for value in parts:
+        if records.filter(F.col(part) == value).isEmpty():
+            (records.sparkSession.createDataFrame([], "record string").coalesce(1).write.mode("overwrite")
+             .option("lineSep", line_sep).text(f"{path}/{part}={value}"))
 
 
 def write_marc_files(records: DataFrame, path: str, parts: Sequence[str]) -> None:
-    """Write MARC records back to back, one file per ``library`` part.
+    """Write MARC records back to back, as ``<path>/library=<name>/<name>.mrc`` for each part.
 
     Each record ends with the record terminator 0x1D, which serves as the
     text writer's line separator, so the record is written without it.
     """
+    spark = records.sparkSession
     body = records.select("library", F.expr("substring(record, 1, length(record) - 1)").alias("record"),
                           "record_id")
     write_line_files(body, path, "library", line_sep="\x1d", parts=parts, order="record_id")
+    for name in parts:
+        system, folder = file_system(spark, f"{path}/library={name}")
+        for file in system.listStatus(folder):
+            if file.getPath().getName().startswith("part-"):
+                system.rename(file.getPath(), file_system(spark, f"{path}/library={name}/{name}.mrc")[1])

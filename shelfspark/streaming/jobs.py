@@ -15,17 +15,16 @@ uses the RocksDB state store, which keeps that state on disk.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from shelfspark.functions.dates import resolve_as_of, utc_date
 from shelfspark.operators.relational import top_k
 from shelfspark.plans import checkin
 from shelfspark.plans.holds import bib_counts, titled_bibs, trending_window
-from shelfspark.session import local_path, work_dir
+from shelfspark.session import is_file, work_dir
 from shelfspark.sinks.tables import overwrite_partitions, read_table
 from shelfspark.sources.schema import TABLE_SCHEMAS
 from shelfspark.sources.tables import library_tables
@@ -47,8 +46,7 @@ def read_stream(spark: SparkSession, folder: str, table: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = f"{folder.rstrip('/')}/{table}.parquet"
-    local = local_path(path)
-    if local is not None and os.path.isfile(local):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
     return reader.parquet(path)
 
@@ -109,7 +107,7 @@ def holds_dedup_ingest(spark: SparkSession, source: str, output: str | None = No
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["id"]).withColumn("placed_date", utc_date(F.col("placed_gmt")))
-        existing = read_table(spark, target)
+        existing = read_table(spark, target, fresh.schema)
         if existing is not None:
             dates = [r[0] for r in fresh.select("placed_date").distinct().collect()]
             present = existing.filter(F.col("placed_date").isin(dates)).select("id")
@@ -118,10 +116,7 @@ def holds_dedup_ingest(spark: SparkSession, source: str, output: str | None = No
 
     holds = read_stream(spark, source, "holds", max_files_per_trigger)
     _run(holds.writeStream.foreachBatch(upsert_batch), f"{base}/checkpoint", trigger)
-    stored = read_table(spark, target)
-    if stored is None:
-        return spark.createDataFrame([], TABLE_SCHEMAS["holds"])
-    return stored.select(*columns)
+    return _result(spark, target, TABLE_SCHEMAS["holds"]).select(*columns)
 
 
 def daily_hold_counts_stream(spark: SparkSession, source: str, output: str | None = None,
@@ -171,9 +166,8 @@ def trending_titles_stream(spark: SparkSession, source: str, as_of=None, days: i
 
 
 # Session gap: a hold at most 30 minutes after the previous one joins its
-# session.  Session windows end exclusively, so the gap is one microsecond
-# longer than 30 minutes.
-SESSION_GAP = "30 minutes 1 microsecond"
+# session, since windows that touch are merged.
+SESSION_GAP = "30 minutes"
 
 
 def patron_hold_sessions(spark: SparkSession, source: str, output: str | None = None,
@@ -227,13 +221,12 @@ def checkin_errors_stream(spark: SparkSession, source: str, as_of=None, output:
                 .filter((F.col("varfield_type_code") == "m") & F.col("content").contains(checkin.TRANSIT_MARKER))
                 .select("varfield_id", "record_id", "content"))
     _run(messages.writeStream.foreachBatch(detect), f"{base}/checkpoint", trigger)
-    found = read_table(spark, f"{base}/detections")
-    if found is None:
-        return spark.createDataFrame([], checkin.checkin_errors(spark, tables, as_of).schema)
-    return (found.orderBy("message_time", "varfield_id", "hold_id")
-            .select(*checkin.ERROR_COLUMNS))
+    rows = checkin.detections(tables, as_of)
+    schema = rows.select("message_time", "varfield_id", "hold_id", *checkin.error_columns(rows)).schema
+    found = _result(spark, f"{base}/detections", schema)
+    return found.orderBy("message_time", "varfield_id", "hold_id").select(*checkin.ERROR_COLUMNS)
 
 
-def _result(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    stored = read_table(spark, path)
+def _result(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    stored = read_table(spark, path, schema)
     return stored if stored is not None else spark.createDataFrame([], schema)

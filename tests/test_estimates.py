@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.operators.graph import bipartite_components
+from shelfspark.operators.graph import bipartite_components, connected_components
 from shelfspark.operators.heavy_hitters import misra_gries
 from shelfspark.plans import clusters, forecast, holds, quality
 from shelfspark.sources import tables
@@ -47,6 +47,12 @@ def test_components_match_union_find(spark):
     assert got == brute_components(edges)
 
 
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(3000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = connected_components(spark, edges).agg(F.count("id"), F.max("component"), F.min("component")).first()
+    assert tuple(found) == (3001, 0, 0)
+
+
 def test_bound_with_components_brute_force(spark, sf001):
     links = tables.library_tables(spark, sf001).bib_record_item_record_link
     edges = [(r[0], r[1]) for r in links.select("bib_record_id", "item_record_id").collect()]

@@ -7,10 +7,13 @@ import glob
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.plans import checkin, deliveries, holds, new_items
+from shelfspark.plans import checkin, deliveries, forecast, holds, new_items, patrons
+from shelfspark.sinks import tables
+from shelfspark.sources.schema import TABLE_SCHEMAS
 from shelfspark.streaming import jobs
 
 AS_OF = "2026-01-14 12:00:00"
@@ -83,15 +86,19 @@ def test_catchup_skips_notices_in_outbox(spark, sf001):
     added = deliveries.run_expiry_notice_catchup(spark, sf001, AS_OF, outbox=f"{base}/outbox",
                                                  state=f"{base}/state")
     assert added.filter(F.col("expires_on") == "Feb 13, 2026").count() == 0
+    outbox = rows(spark.read.parquet(f"{base}/outbox"))
     again = deliveries.run_expiry_notice_catchup(spark, sf001, AS_OF, outbox=f"{base}/outbox",
                                                  state=f"{base}/state")
-    assert again.count() == 0
+    assert rows(again) == rows(added) and rows(spark.read.parquet(f"{base}/outbox")) == outbox
+    next_day = deliveries.run_expiry_notice_catchup(spark, sf001, "2026-01-15 12:00:00", outbox=f"{base}/outbox",
+                                                    state=f"{base}/state")
+    assert {r["expires_on"] for r in next_day.collect()} == {"Feb 14, 2026"}
 
 
 def test_marc_file_matches_records(spark, sf001):
     out = fresh_dir()
     records = deliveries.vendor_holdings_marc(spark, sf001, "blm", AS_OF, out)
-    data = open(glob.glob(f"{out}/run_date=2026-01-14/files/library=blm/part-*")[0], "rb").read()
+    data = open(glob.glob(f"{out}/run_date=2026-01-14/files/library=blm/blm.mrc")[0], "rb").read()
     ordered = [r["record"] for r in records.orderBy("record_id").collect()]
     assert data == "".join(ordered).encode("utf-8")
     for record in ordered:
@@ -106,6 +113,79 @@ def test_manifest_restart_and_rerun(spark, sf001):
     assert rows(again) == first
 
 
+def test_jobs_survive_a_day_without_rows(spark, sf001):
+    base, quiet = fresh_dir(), "2020-01-01 12:00:00"
+    assert deliveries.checkin_error_audit_log(spark, sf001, quiet, f"{base}/log").count() == 0
+    assert deliveries.issue_checkin_actions(spark, sf001, quiet, f"{base}/actions", f"{base}/log").count() == 0
+    assert deliveries.issue_checkin_actions(spark, sf001, AS_OF, f"{base}/actions", f"{base}/log").count() > 0
+    assert deliveries.expiry_notice_outbox(spark, sf001, "1990-01-01 12:00:00", outbox=f"{base}/outbox").count() == 0
+    assert deliveries.expiry_notice_outbox(spark, sf001, AS_OF, outbox=f"{base}/outbox").count() > 0
+    stream = jobs.checkin_errors_stream(spark, sf001, quiet, output=f"{base}/stream")
+    assert stream.count() == 0 and stream.columns == checkin.ERROR_COLUMNS
+
+
+def test_empty_rerun_replaces_files_of_a_full_run(spark, sf001):
+    out, later = fresh_dir(), "2030-01-02 12:00:00"
+    assert deliveries.weekly_new_items_csv(spark, sf001, AS_OF, output=out).count() > 0
+    assert deliveries.weekly_new_items_csv(spark, sf001, later, output=out).count() == 0
+    assert sum(os.path.getsize(f) for f in glob.glob(f"{out}/location=*/part-*")) == 0
+    assert len(glob.glob(f"{out}/location=*/part-*")) == len(new_items.DEFAULT_LOCATIONS)
+    full = deliveries.weekly_new_items_by_location(spark, sf001, AS_OF, output=f"{out}/reports")
+    assert rows(full) == rows(new_items.weekly_new_items_by_location(spark, sf001, AS_OF))
+    assert deliveries.weekly_new_items_by_location(spark, sf001, later, output=f"{out}/reports").count() == 0
+    for location in new_items.DEFAULT_LOCATIONS:
+        assert spark.read.parquet(f"{out}/reports/location={location}").count() == 0
+
+
+def test_covered_partition_without_rows_is_emptied(spark):
+    path = fresh_dir() + "/table"
+    df = spark.createDataFrame([(1, "x"), (2, "y")], "id int, part string")
+    covers = [{"part": "x"}, {"part": "y"}]
+    tables.overwrite_partitions(df, path, ["part"], covers)
+    tables.overwrite_partitions(df.filter("part = 'x'"), path, ["part"], covers)
+    assert rows(spark.read.schema(df.schema).parquet(path)) == [(1, "x")]
+
+
+def test_null_keys_are_recorded_once(spark):
+    path = fresh_dir() + "/table"
+    df = spark.createDataFrame([("a", None), ("b", 1)], "name string, number int")
+    assert tables.append_new_keys(df, path, ["name", "number"]).count() == 2
+    assert tables.append_new_keys(df, path, ["name", "number"]).count() == 0
+
+
+def test_backfill_resumes_with_the_missing_runs(spark, sf001):
+    out = fresh_dir()
+    runs = [dt.datetime(2026, 1, 7, 12, tzinfo=dt.timezone.utc), dt.datetime(2026, 1, 14, 12, tzinfo=dt.timezone.utc)]
+    deliveries.weekly_new_items_backfill(spark, sf001, runs[:1], out)
+    first = {f: os.path.getmtime(f) for f in glob.glob(f"{out}/reports/run=*/part-*")}
+    both = deliveries.weekly_new_items_backfill(spark, sf001, runs, out)
+    assert all(os.path.getmtime(f) == t for f, t in first.items())
+    assert rows(both) == rows(new_items.weekly_new_items_backfill(spark, sf001, runs))
+
+
+def test_template_keeps_braces_of_a_style_block():
+    template = "<style>p {color: red}</style>{first_name} {unknown} {last_name}"
+    pieces = str(patrons.fill_template(template, {"first_name": F.lit("Ann"), "last_name": F.lit("Lee")}))
+    assert "Ann" in pieces and "Lee" in pieces and "{color: red}" in pieces and "{last_name}" not in pieces
+
+
+def test_session_gap_is_thirty_minutes(spark):
+    folder, start = fresh_dir(), dt.datetime(2026, 1, 5, 9)
+    half_hour, moment = dt.timedelta(minutes=30), dt.timedelta(microseconds=1)
+    placed = [(1, 7, start), (2, 7, start + half_hour), (3, 8, start), (4, 8, start + half_hour + moment)]
+    schema = TABLE_SCHEMAS["holds"]
+    made = [{"id": i, "patron_record_id": patron, "record_id": i, "placed_gmt": at} for i, patron, at in placed]
+    spark.createDataFrame([tuple(m.get(f.name) for f in schema.fields) for m in made], schema) \
+        .write.parquet(f"{folder}/holds.parquet")
+    sessions = jobs.patron_hold_sessions(spark, folder, output=fresh_dir())
+    assert sorted((r["patron_record_id"], r["holds"]) for r in sessions.collect()) == [(7, 2), (8, 1), (8, 1)]
+
+
+def test_forecast_uses_the_latest_complete_week(spark):
+    counts = spark.createDataFrame([(9.0, 1.0, 1.0, 1.0)], "w1 double, w2 double, w3 double, w4 double")
+    assert counts.select(forecast.candidates(0, 4, np.zeros(5))["last_week"]).first()[0] == 9.0
+
+
 def split_table(spark, source: str, table: str, parts: int) -> str:
     """Copy of ``table`` as a folder of ``parts`` files, for multi-batch streams."""
     folder = fresh_dir()
