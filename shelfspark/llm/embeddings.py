@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.simhash import Forest
+from shelfspark.llm.tasks import map_batches
 from shelfspark.operators.graph import connected_components
 from shelfspark.session import checkpoint_root
 
@@ -32,6 +33,7 @@ RECALL = 0.98
 # Distinct vectors that the rotation is learned from.
 FIT_VECTORS = 10_000
 CODE_BITS = 64
+MAX_TABLES = 64
 
 # Rows of a bucket that meet in one task; larger buckets are cut into blocks.
 BLOCK_ROWS = 2000
@@ -81,6 +83,8 @@ def fit_coder(units: np.ndarray, rows: int, min_cosine: float, recall: float, se
     missed = np.ones(len(units), dtype=bool)
     order: list[int] = []
     while missed.mean() > 1 - recall:
+        if len(tables) == MAX_TABLES:  # too few bits agree: start again with fewer in each table, at last with none
+            width, tables, missed = width - 1, [], np.ones(len(units), dtype=bool)
         if len(order) < width:
             order = rng.permutation(planes.shape[1]).tolist()
         tables.append(sum(1 << bit for bit in order[:width]))
@@ -121,7 +125,7 @@ def _mark(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(vectors, pa.binary()),
                                               pa.array(keys, pa.binary())], schema=out)
 
-    return rows.mapInArrow(run, "vec_id bigint, label string, vector binary, key binary")
+    return rows.transform(map_batches, run, "vec_id bigint, label string, vector binary, key binary")
 
 
 def _links(table: pa.Table, coder: Coder, min_cosine: float) -> pa.Table:
@@ -213,8 +217,8 @@ def _search(spark: SparkSession, distinct: DataFrame, min_cosine: float, recall:
                     [*batch.schema.names, "buckets"])
 
     columns = "key binary, vector binary, first bigint, copies bigint, label string"
-    coded = distinct.select("key", "vector", "first", "copies", "label").mapInArrow(
-        tables, columns + ", buckets array<bigint>").checkpoint()
+    coded = distinct.select("key", "vector", "first", "copies", "label").transform(
+        map_batches, tables, columns + ", buckets array<bigint>").checkpoint()
     bucket = ["label", "table_number", "bucket"]
     large = (coded.select("label", F.posexplode("buckets").alias("table_number", "bucket")).groupBy(*bucket)
              .agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > BLOCK_ROWS)

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.llm.tasks import map_batches
+
 # Elements whose text never shows or belongs to a control.
 SILENT = set("script style template noscript head title svg math iframe object canvas audio video "
              "select textarea button datalist".split())
@@ -239,7 +241,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                 ["page_id", "url", "text", "n_chars"])
 
     return (pages.select(F.col(id_col).cast("bigint"), F.col(url_col).cast("string"), F.col(html_col).cast("string"))
-            .mapInArrow(run, "page_id bigint, url string, text string, n_chars bigint"))
+            .transform(map_batches, run, "page_id bigint, url string, text string, n_chars bigint"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.llm.tasks import map_batches
 from shelfspark.llm.tokens import part_encoder, tokenizer_file
 from shelfspark.session import checkpoint_root
 
@@ -64,7 +65,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS,
     out = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                      ("ids_crc32", pa.int64())] + ([("ids", pa.binary())] if with_ids else []))
     return (docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string"))
-            .mapInArrow(run, PIECES + (", ids binary" if with_ids else "")))
+            .transform(map_batches, run, PIECES + (", ids binary" if with_ids else "")))
 
 
 def best_two_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -25,6 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.llm.tasks import map_batches
+
 MODEL = "piece_bpe_32k.model"
 VARIANTS = 4
 
@@ -213,7 +215,7 @@ def encode_pieces(docs: DataFrame, path: str | None = None, dropout: float = 0.1
                                                  ["doc_id", "n_pieces", "ids", "lossless"])
 
     return (docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string"))
-            .mapInArrow(run, "doc_id bigint, n_pieces int, ids array<int>, lossless boolean"))
+            .transform(map_batches, run, "doc_id bigint, n_pieces int, ids array<int>, lossless boolean"))
 
 
 def decode_pieces(encoded: DataFrame, path: str | None = None, id_col: str = "doc_id",
@@ -229,7 +231,7 @@ def decode_pieces(encoded: DataFrame, path: str | None = None, id_col: str = "do
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     return (encoded.select(F.col(id_col).cast("bigint"), F.col(ids_col).cast("array<int>"))
-            .mapInArrow(run, "doc_id bigint, text string"))
+            .transform(map_batches, run, "doc_id bigint, text string"))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.llm.tasks import map_batches
+
 RANKS = "byte_bpe_50k.tiktoken"
 
 # How the vocabulary cuts a text into words.
@@ -130,7 +132,7 @@ def scan_secrets(docs: DataFrame, ranks: str | None = None, id_col: str = "doc_i
                 [batch.column(0)] + [pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     return (docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string"))
-            .mapInArrow(run, "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, n_random bigint, "
+            .transform(map_batches, run, "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, n_random bigint, "
                              "base_sha256 string, spans string"))
 
 
@@ -148,7 +150,7 @@ def redact_secrets(docs: DataFrame, ranks: str | None = None, text_col: str = "t
             columns[place] = pa.array(clean, batch.column(place).type)
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.transform(map_batches, run, docs.schema)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.llm.tasks import map_batches
 from shelfspark.operators.graph import connected_components
 from shelfspark.session import checkpoint_root
 
@@ -72,7 +73,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", te
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 
     return (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(run, "doc_id bigint, fingerprint bigint"))
+            .transform(map_batches, run, "doc_id bigint, fingerprint bigint"))
 
 
 @dataclass

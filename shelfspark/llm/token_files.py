@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfspark.llm.tasks import map_batches
 from shelfspark.llm.tokens import part_encoder, tokenizer_file
 from shelfspark.session import checkpoint_root
 
@@ -185,7 +186,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, folder: str, vocabul
                      ("ids", pa.int64())])
     ordered = (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    files = ordered.mapInArrow(run, "part int, number int, path string, documents bigint, ids bigint").checkpoint()
+    files = ordered.transform(map_batches, run, "part int, number int, path string, documents bigint, ids bigint").checkpoint()
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("path", "documents", "ids", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("start"))
 
@@ -213,7 +214,7 @@ def read_token_files(files: DataFrame, documents_at_once: int = 500) -> DataFram
                             ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return (files.select("path", "start").repartition("path")
-            .mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))
+            .transform(map_batches, run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))
 
 
 def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None,

@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.llm.tasks import map_batches
+
 # Labelled rows that the models are fitted on, at most.
 SAMPLE_ROWS = 12_000
 
@@ -184,7 +186,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                                              ["id", "features", "toxic"])
 
     rows = (texts.join(sample, "id").select("id", "text", "toxic")
-            .mapInArrow(run, "id bigint, features binary, toxic int").limit(SAMPLE_ROWS).toArrow())
+            .transform(map_batches, run, "id bigint, features binary, toxic int").limit(SAMPLE_ROWS).toArrow())
     rows = rows.sort_by([("id", "ascending"), ("features", "ascending")])
     return fit([np.frombuffer(f, "<u4") for f in rows["features"].to_pylist()], rows["toxic"].to_numpy())
 
@@ -200,7 +202,7 @@ def score_toxicity(docs: DataFrame, classifier: Classifier, id_col: str = "doc_i
                                              ["doc_id", "score"])
 
     return (docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string"))
-            .mapInArrow(run, "doc_id bigint, score double"))
+            .transform(map_batches, run, "doc_id bigint, score double"))
 
 
 def text_scores(classifier: Classifier):
@@ -226,7 +228,7 @@ def drop_toxic(docs: DataFrame, classifier: Classifier, limit: float = 0.5, text
         for batch in batches:
             yield batch.filter(pa.array(score(batch.column(place)) < limit, pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.transform(map_batches, run, docs.schema)
 
 
 def training_labels(labels: DataFrame, id_col: str = "doc_id", folds: int = 5) -> DataFrame:
