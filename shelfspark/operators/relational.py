@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.session import checkpoint_root
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their rank 1..n.
@@ -42,6 +44,28 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
             .filter(F.col(rank_name) <= k))
 
 
+def numbered_in_groups(df: DataFrame, group: str, order: Sequence[str], number: str = "number",
+                       size: str = "size") -> DataFrame:
+    """``df`` with each row's place 1..n in its group by ``order``, and the group's size n.
+
+    ``order`` must be a total order within a group, and ``group`` not null.
+    A group can hold a third of all rows, so rows are dealt out by range: a
+    large group spans several parts, each part numbers its own rows, and the
+    counts of the parts before it are added.
+    """
+    checkpoint_root(df.sparkSession)
+    # Kept as written, so that every later read sees a row in the same part.
+    dealt = df.repartitionByRange(group, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    parts = dealt.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_rows"))
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(group, "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"),
+                         F.sum("_rows").over(whole).alias(size))
+    within = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order))
+    return (dealt.withColumn("_within", within).join(parts, [group, "_part"])
+            .select(*df.columns, (F.col("_before") + F.col("_within")).alias(number), size))
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Union by column name of one or more DataFrames."""
     result = frames[0]

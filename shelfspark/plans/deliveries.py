@@ -170,6 +170,18 @@ def run_expiry_notice_catchup(spark: SparkSession, source, as_of=None, last_run=
     return notices.drop("expiry_date")
 
 
+def overdue_notice_outbox(spark: SparkSession, source, as_of=None, outbox: str | None = None) -> DataFrame:
+    """Put one overdue reminder per patron into the outbox; returns this run's rows.
+
+    The outbox has one partition per run date, which a rerun replaces.
+    """
+    as_of = resolve_as_of(as_of)
+    notices = staged(patrons.overdue_notices(spark, source, as_of))
+    overwrite_partitions(notices, _output(spark, source, "overdue_notice_outbox", outbox), ["run_date"],
+                         covers=[{"run_date": as_of.date().isoformat()}])
+    return notices
+
+
 def checkin_error_audit_log(spark: SparkSession, source, run_ts=None, log: str | None = None) -> DataFrame:
     """Append this run's detected check-in errors to the audit log; returns the whole log.
 

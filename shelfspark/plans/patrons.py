@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import in_days, long_date, on_day, resolve_as_of, resolve_date
-from shelfspark.functions.text import html_escape
+from shelfspark.functions.text import html_escape, joined_distinct
+from shelfspark.plans.holds import item_first_bib
 from shelfspark.sources.tables import LibraryTables, library_tables
 
 # Patron types that receive expiry notices.
@@ -35,6 +36,14 @@ HTML_TEMPLATE = (
     "or online to keep borrowing without interruption.</p>"
     "<p>Thank you for using your library.</p></body></html>")
 
+OVERDUE_TEXT_TEMPLATE = (
+    "Items on loan to you that are past their due date: {overdue_items}. "
+    "Please return or renew them.\n\n{titles}\n\nThank you for using your library.")
+OVERDUE_HTML_TEMPLATE = (
+    "<html><body><p>Items on loan to you that are past their due date: {overdue_items}. "
+    "Please return or renew them.</p><ul>{titles}</ul>"
+    "<p>Thank you for using your library.</p></body></html>")
+
 
 def emails_per_patron(tables: LibraryTables, patrons: DataFrame) -> DataFrame:
     """``(patron_id, email, email_count)`` for those of ``patrons`` (by patron_id) with an e-mail field."""
@@ -167,3 +176,32 @@ def notice_messages(rows: DataFrame, subject: str = NOTICE_SUBJECT, text_templat
                     fill_template(text_template, plain).alias("text_body"),
                     fill_template(html_template, escaped).alias("html_body"),
                     "expiry_date"))
+
+
+def overdue_notices(spark: SparkSession, source, as_of=None, text_template: str = OVERDUE_TEXT_TEMPLATE,
+                    html_template: str = OVERDUE_HTML_TEMPLATE) -> DataFrame:
+    """One reminder per patron with loans due before ``as_of``, to all e-mail addresses of the patron.
+
+    It lists the title of each overdue loan; a loan without a title is only
+    counted.  Patrons without an address get none, and their loans are left
+    out before any are grouped.
+    """
+    tables = library_tables(spark, source)
+    as_of = resolve_as_of(as_of)
+    overdue = (tables.checkouts.filter(F.col("due_gmt") < F.lit(as_of))
+               .select(F.col("patron_record_id").alias("patron_id"), "item_record_id", "due_gmt"))
+    addresses = (tables.varfield.filter((F.col("varfield_type_code") == "z") & F.col("content").isNotNull())
+                 .withColumnRenamed("record_id", "patron_id").join(overdue, "patron_id", "left_semi")
+                 .groupBy("patron_id").agg(joined_distinct(F.col("content"), ", ").alias("to_address")))
+    titles = tables.bib_record_property.select(F.col("bib_record_id").alias("item_bib_id"), "best_title")
+    loans = (overdue.join(addresses, "patron_id", "left_semi")
+             .join(item_first_bib(tables), "item_record_id", "left").join(titles, "item_bib_id", "left")
+             .groupBy("patron_id").agg(F.count(F.lit(1)).alias("overdue_items"), F.min("due_gmt").alias("oldest_due"),
+                                       F.array_sort(F.collect_list("best_title")).alias("titles")))
+    items = F.col("overdue_items").cast("string")
+    as_text = F.array_join(F.transform("titles", lambda t: F.concat(F.lit("* "), t)), "\n")
+    as_html = F.array_join(F.transform("titles", lambda t: F.concat(F.lit("<li>"), html_escape(t), F.lit("</li>"))), "")
+    return loans.join(addresses, "patron_id").select(
+        "patron_id", F.lit(as_of.date()).alias("run_date"), "to_address", "overdue_items", "oldest_due",
+        fill_template(text_template, {"overdue_items": items, "titles": as_text}).alias("text_body"),
+        fill_template(html_template, {"overdue_items": items, "titles": as_html}).alias("html_body"))

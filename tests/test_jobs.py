@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import html
 import os
 import tempfile
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +72,31 @@ def test_actions_are_idempotent(spark, sf001):
     assert table.select("barcode", "username", "checkin_stat_group_code").distinct().count() == table.count()
 
 
+def test_overdue_outbox_keeps_one_reminder_per_patron_and_day(spark, sf001):
+    outbox = fresh_dir() + "/outbox"
+    first = deliveries.overdue_notice_outbox(spark, sf001, AS_OF, outbox)
+    deliveries.overdue_notice_outbox(spark, sf001, AS_OF, outbox)
+    table = spark.read.parquet(outbox)
+    assert table.count() == first.count() > 0
+    expected = duckdb.sql(f"""
+        WITH mail AS (SELECT record_id AS patron, string_agg(DISTINCT content, ', ' ORDER BY content) AS addresses
+                      FROM '{sf001}/varfield.parquet' WHERE varfield_type_code = 'z' AND content IS NOT NULL GROUP BY 1),
+        bib AS (SELECT item_record_id, min(bib_record_id) AS bib_record_id
+                FROM '{sf001}/bib_record_item_record_link.parquet' GROUP BY 1)
+        SELECT patron, any_value(addresses), count(*), min(due_gmt)::TIMESTAMP::VARCHAR, list(best_title)
+        FROM '{sf001}/checkouts.parquet' c JOIN mail ON patron = patron_record_id
+        LEFT JOIN bib USING (item_record_id) LEFT JOIN '{sf001}/bib_record_property.parquet' USING (bib_record_id)
+        WHERE due_gmt < TIMESTAMPTZ '{AS_OF}+00' GROUP BY 1""").fetchall()
+    found = {r["patron_id"]: r for r in first.withColumn("oldest", F.col("oldest_due").cast("string")).collect()}
+    assert len(found) == len(expected)
+    for patron, addresses, items, oldest, titles in expected:
+        row = found[patron]
+        assert (row["to_address"], row["overdue_items"], row["oldest"]) == (addresses, items, oldest)
+        for title in filter(None, titles):
+            assert title in row["text_body"] and html.escape(title) in row["html_body"]
+        assert row["text_body"].count("\n* ") >= len([t for t in titles if t])
+
+
 def test_outbox_upsert(spark, sf001):
     outbox = fresh_dir() + "/outbox"
     first = deliveries.expiry_notice_outbox(spark, sf001, AS_OF, outbox=outbox)

@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 
 from oracle import SQL_DIR, assert_matches
-from shelfspark.plans import checkin, holdings, holds, new_items, patrons, quality
+from shelfspark.plans import checkin, holdings, holds, new_items, patrons, quality, queues
 from shelfspark.sources import tables
 from shelfspark.streaming import jobs
 
@@ -21,6 +21,9 @@ REPORTS = {
     "trending_titles_by_location": partial(holds.trending_titles_by_location, as_of=AS_OF),
     "bib_record_labels": holds.bib_record_labels,
     "bib_hold_counts": holds.bib_hold_counts,
+    "hold_pull_list": queues.hold_pull_list,
+    "hold_queue_positions": queues.hold_queue_positions,
+    "purchase_alerts": queues.purchase_alerts,
     "new_items": partial(new_items.new_items, as_of=AS_OF),
     "item_call_numbers": new_items.item_call_numbers,
     "bib_series": new_items.bib_series,
