@@ -9,7 +9,6 @@ whose material code is a book-like one, as MARC 21 records.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,15 +104,22 @@ def vendor_scope_bibs(spark: SparkSession, source, libraries=("blm", "con")) ->
         for lib in libraries])
 
 
+def isbn_subfields(tables: LibraryTables) -> DataFrame:
+    """``(bib_record_id, isbn)`` of every 020 $a subfield; the ISBN is null if none can be extracted."""
+    return (tables.varfield.filter((F.col("marc_tag") == "020") & (F.col("tag") == "a"))
+            .select(F.col("record_id").alias("bib_record_id"), leading_isbn(F.col("content")).alias("isbn")))
+
+
+def joined_isbns(subfields: DataFrame, *by: str) -> DataFrame:
+    """``(by..., isbns, isbn_list, subfields)``: the ISBNs of each group, as text and as a list."""
+    grouped = subfields.groupBy(*by).agg(F.array_join(F.array_sort(F.collect_set("isbn")), "|").alias("isbns"),
+                                         F.count(F.lit(1)).alias("subfields"))
+    return grouped.select(*by, "isbns", tokens_until_empty(F.col("isbns")).alias("isbn_list"), "subfields")
+
+
 def isbns_per_bib(tables: LibraryTables) -> DataFrame:
     """``(bib_record_id, isbns, isbn_list, subfields)`` of records with 020 $a subfields."""
-    subfields = (tables.varfield.filter((F.col("marc_tag") == "020") & (F.col("tag") == "a"))
-                 .select(F.col("record_id").alias("bib_record_id"), leading_isbn(F.col("content")).alias("isbn")))
-    grouped = subfields.groupBy("bib_record_id").agg(
-        F.array_join(F.array_sort(F.collect_set("isbn")), "|").alias("isbns"),
-        F.count(F.lit(1)).alias("subfields"))
-    return grouped.withColumn("isbn_list", tokens_until_empty(F.col("isbns"))).select(
-        "bib_record_id", "isbns", "isbn_list", F.col("subfields").cast("bigint"))
+    return joined_isbns(isbn_subfields(tables), "bib_record_id")
 
 
 def bib_isbns(spark: SparkSession, source) -> DataFrame:
@@ -142,16 +148,20 @@ def invalid_isbns(spark: SparkSession, source) -> DataFrame:
             .select("varfield_id", F.col("record_id").alias("bib_record_id"), "content"))
 
 
-def extract_rows(tables: LibraryTables, profile: HoldingsProfile) -> DataFrame:
-    """``(record_id, control_number, isbns, isbn_list)`` of one library's extract."""
+def extract_rows(tables: LibraryTables, *libraries) -> DataFrame:
+    """``(library, record_id, control_number, isbns, isbn_list)`` of the libraries' extracts.
+
+    Only titles in scope have their ISBNs grouped, and all libraries share
+    one pass over the fields.
+    """
+    scopes = union_all([scope(tables, profile_of(library)).select(
+        F.lit(profile_of(library).library).alias("library"), "bib_record_id") for library in libraries])
     materials = (tables.bib_record_property.filter(F.col("material_code").isin(EXTRACT_MATERIALS))
                  .select("bib_record_id"))
-    kept = (scope(tables, profile).select("bib_record_id")
-            .join(materials, "bib_record_id", "left_semi")
-            .join(isbns_per_bib(tables), "bib_record_id"))
+    subfields = scopes.join(materials, "bib_record_id", "left_semi").join(isbn_subfields(tables), "bib_record_id")
     numbers = control_number_rows(tables).select("bib_record_id", "control_number")
-    return (kept.join(numbers, "bib_record_id", "left")
-            .select(F.col("bib_record_id").alias("record_id"),
+    return (joined_isbns(subfields, "library", "bib_record_id").join(numbers, "bib_record_id", "left")
+            .select("library", F.col("bib_record_id").alias("record_id"),
                     F.coalesce("control_number", F.lit("")).alias("control_number"),
                     "isbns", "isbn_list"))
 
@@ -172,17 +182,10 @@ def vendor_holdings_con(spark: SparkSession, source) -> DataFrame:
     return vendor_holdings(spark, source, "con")
 
 
-def holdings_by_library(tables: LibraryTables, run_date: dt.date, libraries=("blm", "con")) -> DataFrame:
-    """Every library's extract in one plan, tagged with library and run date."""
-    return union_all([extract_rows(tables, profile_of(lib)).select(
-        F.lit(profile_of(lib).library).alias("library"), F.lit(run_date).alias("run_date"),
-        "record_id", "control_number", "isbns") for lib in libraries])
-
-
 def vendor_holdings_rows(spark: SparkSession, source, as_of=None, libraries=("blm", "con")) -> DataFrame:
-    """Both libraries' extracts with library and run date (not written)."""
-    tables = library_tables(spark, source)
-    return holdings_by_library(tables, resolve_as_of(as_of).date(), libraries)
+    """All libraries' extracts with library and run date (not written)."""
+    return extract_rows(library_tables(spark, source), *libraries).select(
+        "library", F.lit(resolve_as_of(as_of).date()).alias("run_date"), "record_id", "control_number", "isbns")
 
 
 def field_rows(extract: DataFrame) -> DataFrame:
@@ -208,11 +211,3 @@ def marc_records(extract: DataFrame, library: str) -> DataFrame:
         F.lit(library).alias("library"), "record_id",
         encode_record(fields).alias("record"), oversized(fields).alias("oversized")
     ).withColumn("record_length", F.octet_length("record").cast("int"))
-
-
-def vendor_holdings_marc_records(spark: SparkSession, source, library: str = "blm") -> DataFrame:
-    """The encoded MARC records of ``library``'s extract; oversized ones are left out."""
-    tables = library_tables(spark, source)
-    profile = profile_of(library)
-    records = marc_records(extract_rows(tables, profile), profile.library)
-    return records.filter(~F.col("oversized")).select("library", "record_id", "record", "record_length")

@@ -170,26 +170,41 @@ def trending_titles_stream(spark: SparkSession, source: str, as_of=None, days: i
 SESSION_GAP = "30 minutes"
 
 
+def hold_sessions(holds: DataFrame) -> DataFrame:
+    """The sessions of each patron in ``holds``; repeated ids are one hold."""
+    return (holds.dropDuplicates(["id"])
+            .groupBy("patron_record_id", F.session_window("placed_gmt", SESSION_GAP).alias("session"))
+            .agg(F.min("placed_gmt").alias("session_start"), F.max("placed_gmt").alias("session_end"),
+                 F.count(F.lit(1)).alias("holds"), F.size(F.collect_set("record_id")).cast("bigint").alias("records"))
+            .drop("session"))
+
+
 def patron_hold_sessions(spark: SparkSession, source: str, output: str | None = None,
                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each patron's hold sessions (gaps over 30 minutes split them), from a stream.
 
-    Session windows in complete mode keep every patron's sessions in state,
-    so a late hold extends or merges the sessions it falls between.
+    A batch adds its holds to a table and writes the sessions of its own
+    patrons anew, from all their holds, so a late hold extends or merges the
+    sessions it falls between.  A patron's latest batch counts.  Both tables
+    are partitioned by batch, so a replayed batch replaces what it wrote.
     """
-    use_rocksdb_state(spark)
     base = output or work_dir(spark, source, "patron_hold_sessions")
+    stored = "id bigint, patron_record_id bigint, record_id bigint, placed_gmt timestamp, batch_id bigint"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.select("id", "patron_record_id", "record_id", "placed_gmt", F.lit(batch_id).alias("batch_id"))
+        overwrite_partitions(arrived, f"{base}/holds", ["batch_id"])
+        holds = _result(spark, f"{base}/holds", stored)
+        patrons = holds.filter(F.col("batch_id") == batch_id).select("patron_record_id").distinct()
+        sessions = hold_sessions(holds.join(patrons, "patron_record_id", "left_semi"))
+        overwrite_partitions(sessions.withColumn("batch_id", F.lit(batch_id)), f"{base}/sessions", ["batch_id"])
+
     holds = read_stream(spark, source, "holds", max_files_per_trigger)
-    sessions = (holds.dropDuplicates(["id"])
-                .groupBy("patron_record_id", F.session_window("placed_gmt", SESSION_GAP).alias("session"))
-                .agg(F.min("placed_gmt").alias("session_start"), F.max("placed_gmt").alias("session_end"),
-                     F.count(F.lit(1)).alias("holds"),
-                     F.size(F.collect_set("record_id")).cast("bigint").alias("records"))
-                .drop("session"))
-    _run(sessions.writeStream.outputMode("complete").foreachBatch(_replace_result(f"{base}/result")),
-         f"{base}/checkpoint", trigger)
-    return _result(spark, f"{base}/result", "patron_record_id bigint, session_start timestamp, "
-                                            "session_end timestamp, holds bigint, records bigint")
+    _run(holds.writeStream.foreachBatch(update), f"{base}/checkpoint", trigger)
+    sessions = _result(spark, f"{base}/sessions", "patron_record_id bigint, session_start timestamp, "
+                                                  "session_end timestamp, holds bigint, records bigint, batch_id bigint")
+    latest = sessions.groupBy("patron_record_id").agg(F.max("batch_id").alias("batch_id"))
+    return sessions.join(latest, ["patron_record_id", "batch_id"], "left_semi").drop("batch_id")
 
 
 def checkin_errors_stream(spark: SparkSession, source: str, as_of=None, output: str | None = None,

@@ -208,6 +208,25 @@ def test_session_gap_is_thirty_minutes(spark):
     assert sorted((r["patron_record_id"], r["holds"]) for r in sessions.collect()) == [(7, 2), (8, 1), (8, 1)]
 
 
+def test_a_batch_of_holds_rewrites_only_its_own_patrons(spark):
+    folder, out, start = fresh_dir(), fresh_dir(), dt.datetime(2026, 1, 5, 9)
+    schema = TABLE_SCHEMAS["holds"]
+
+    def arrive(*placed):
+        made = [{"id": i, "patron_record_id": patron, "record_id": i, "placed_gmt": start + dt.timedelta(minutes=at)}
+                for i, patron, at in placed]
+        (spark.createDataFrame([tuple(m.get(f.name) for f in schema.fields) for m in made], schema).coalesce(1)
+         .write.mode("append").parquet(f"{folder}/holds.parquet"))
+        found = jobs.patron_hold_sessions(spark, folder, output=out)
+        return sorted((r["patron_record_id"], r["holds"]) for r in found.collect())
+
+    assert arrive((1, 7, 0), (2, 7, 50), (3, 8, 0)) == [(7, 1), (7, 1), (8, 1)]
+    assert arrive((4, 7, 25)) == [(7, 3), (8, 1)]  # late, and within reach of both sessions
+    written = spark.read.parquet(f"{out}/sessions")
+    last = written.agg(F.max("batch_id")).first()[0]
+    assert [r[0] for r in written.filter(F.col("batch_id") == last).select("patron_record_id").collect()] == [7]
+
+
 def test_forecast_uses_the_latest_complete_week(spark):
     counts = spark.createDataFrame([(9.0, 1.0, 1.0, 1.0)], "w1 double, w2 double, w3 double, w4 double")
     assert counts.select(forecast.candidates(0, 4, np.zeros(5))["last_week"]).first()[0] == 9.0

@@ -51,3 +51,15 @@ def test_new_item_cutoff_and_location_reach_the_scan(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(patrons.expiring_patrons(spark, sf001, AS_OF))
     assert "home_library_code" not in text
+
+
+def test_both_vendor_extracts_share_their_scans_of_fields(spark, sf001):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        extracts = holdings.vendor_holdings_rows(spark, sf001, AS_OF)
+        extracts.collect()
+        final = plan_text(extracts).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert 1 <= sum("FileScan" in line and "varfield.parquet" in line for line in final.splitlines()) <= 3
