@@ -12,6 +12,7 @@ import base64
 import hashlib
 import os
 import re
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -85,10 +86,12 @@ def find_secrets(text: str | None, encoding: tiktoken.Encoding) -> list[Span]:
         for order, pattern in ((1, ACCESS_KEY), (2, HEX)):
             found += [Span(at + m.start(), order, at + m.end()) for m in pattern.finditer(run)
                       if len(m[0]) >= SHORTEST[KINDS[order]]]
-    named = list(found)
+    named = deque(sorted(found))
+    reach = 0  # where the named spans that begin before the end of a run end at last
     for at, run in runs:
-        inside = any(s.start < at + len(run) and at < s.end for s in named)
-        if not inside and looks_random(run, encoding):
+        while named and named[0].start < at + len(run):
+            reach = max(reach, named.popleft().end)
+        if reach <= at and looks_random(run, encoding):
             found.append(Span(at, 3, at + len(run)))
     return sorted(found)
 
