@@ -34,6 +34,9 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
 CONTAINERS = set("article aside body details dialog div dl fieldset footer form header main menu nav ol section "
                  "table td ul".split())
 
+# Elements that a page's head may hold; any other one ends it, since its end tag may be left out.
+IN_HEAD = set("base link meta noscript script style template title".split())
+
 BOILERPLATE = set("aside dialog footer form menu nav search header".split())
 CONTENT = {"article", "main"}
 
@@ -111,6 +114,8 @@ class PageBlocks(HTMLParser):
         if tag in BLOCKS:
             self._finish()
             self._heading = tag in ("h1", "h2", "h3")
+        if self._open[-1].tag == "head" and tag not in IN_HEAD:
+            self.handle_endtag("head")
         if tag in VOID:
             return
         above = self._open[-1]
