@@ -8,7 +8,6 @@ import html
 import os
 import tempfile
 
-import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -78,23 +77,26 @@ def test_overdue_outbox_keeps_one_reminder_per_patron_and_day(spark, sf001):
     deliveries.overdue_notice_outbox(spark, sf001, AS_OF, outbox)
     table = spark.read.parquet(outbox)
     assert table.count() == first.count() > 0
-    expected = duckdb.sql(f"""
-        WITH mail AS (SELECT record_id AS patron, string_agg(DISTINCT content, ', ' ORDER BY content) AS addresses
-                      FROM '{sf001}/varfield.parquet' WHERE varfield_type_code = 'z' AND content IS NOT NULL GROUP BY 1),
-        bib AS (SELECT item_record_id, min(bib_record_id) AS bib_record_id
-                FROM '{sf001}/bib_record_item_record_link.parquet' GROUP BY 1)
-        SELECT patron, any_value(addresses), count(*), min(due_gmt)::TIMESTAMP::VARCHAR, list(best_title)
-        FROM '{sf001}/checkouts.parquet' c JOIN mail ON patron = patron_record_id
-        LEFT JOIN bib USING (item_record_id) LEFT JOIN '{sf001}/bib_record_property.parquet' USING (bib_record_id)
-        WHERE due_gmt < TIMESTAMPTZ '{AS_OF}+00' GROUP BY 1""").fetchall()
-    found = {r["patron_id"]: r for r in first.withColumn("oldest", F.col("oldest_due").cast("string")).collect()}
-    assert len(found) == len(expected)
-    for patron, addresses, items, oldest, titles in expected:
-        row = found[patron]
-        assert (row["to_address"], row["overdue_items"], row["oldest"]) == (addresses, items, oldest)
-        for title in filter(None, titles):
-            assert title in row["text_body"] and html.escape(title) in row["html_body"]
-        assert row["text_body"].count("\n* ") >= len([t for t in titles if t])
+    addresses, bib_of, loans = {}, {}, {}
+    for r in spark.read.parquet(f"{sf001}/varfield.parquet").filter("varfield_type_code = 'z'").collect():
+        if r["content"] is not None:
+            addresses.setdefault(r["record_id"], set()).add(r["content"])
+    for r in spark.read.parquet(f"{sf001}/bib_record_item_record_link.parquet").collect():
+        bib_of[r["item_record_id"]] = min(r["bib_record_id"], bib_of.get(r["item_record_id"], r["bib_record_id"]))
+    title_of = {r["bib_record_id"]: r["best_title"]
+                for r in spark.read.parquet(f"{sf001}/bib_record_property.parquet").collect()}
+    for r in spark.read.parquet(f"{sf001}/checkouts.parquet").filter(f"due_gmt < timestamp '{AS_OF}'").collect():
+        if r["patron_record_id"] in addresses:
+            loans.setdefault(r["patron_record_id"], []).append((r["due_gmt"], title_of.get(bib_of.get(r["item_record_id"]))))
+
+    found = {r["patron_id"]: r for r in first.collect()}
+    assert found.keys() == loans.keys()
+    for patron, row in found.items():
+        titles = [title for _, title in loans[patron] if title is not None]
+        assert row["to_address"] == ", ".join(sorted(addresses[patron]))
+        assert (row["overdue_items"], row["oldest_due"]) == (len(loans[patron]), min(due for due, _ in loans[patron]))
+        assert all(title in row["text_body"] and html.escape(title) in row["html_body"] for title in titles)
+        assert row["html_body"].count("<li>") == len(titles)
 
 
 def test_outbox_upsert(spark, sf001):
