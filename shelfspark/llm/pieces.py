@@ -1,22 +1,27 @@
 """SentencePiece encoding with seeded merge-dropout, and its exact decoding.
 
 BPE encoding keeps an agenda of neighbouring symbols that could merge, best
-first.  With dropout, a merge that comes up is skipped if a keyed hash of the
-seed, the word and the merge says so; the text then falls into other, shorter
-pieces that decode to the same text.  The same seed always gives the same
-pieces.  Merges never cross words, so each word's pieces are found once per
-worker.  A word has VARIANTS segmentations, which take turns along a document.
+first.  With dropout, each merge that comes up may be skipped; the text then
+falls into other, shorter pieces that decode to the same text.  A keyed hash of
+the seed, the document and the word's place in it draws the skips, so every
+occurrence of a word is cut anew, and the same seed always gives the same pieces.
+
+Merges never cross words, and a word's pieces follow from which of its merges
+are skipped.  Each worker therefore keeps the pieces by word and skips, whatever
+was drawn to get there.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 import struct
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +33,22 @@ from pyspark.sql import functions as F
 from shelfspark.llm.tasks import map_batches
 
 MODEL = "piece_bpe_32k.model"
-VARIANTS = 4
 
 SPACE = "▁"  # stands for a space within a piece
 
 NO_MERGE = 1 << 40
+GOLDEN = 0x9E3779B97F4A7C15  # spreads consecutive numbers over 64 bits
 GONE = -2  # marks a symbol that has merged into the one before
 
 # Up to so many characters, searching a short list beats keeping a heap.
 SHORT_WORD = 60
 
+# Pieces of longer words are not kept: they hardly come again with the same skips.
+KEPT_WORD = 40
+
+# Skips drawn at once for a word that is not kept; more are drawn if it needs them.
+SKIPS_AT_ONCE = 8
+
 _WORD = re.compile(r" +[^ ]*")
 
 
@@ -46,18 +57,64 @@ def model_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL)
 
 
-class _Words(dict):
-    """Pieces of words under one key, as two-byte ids, found when first asked for."""
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Well-mixed bits of 64-bit numbers (the finaliser of SplitMix64)."""
+    numbers = (numbers ^ (numbers >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ (numbers >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ (numbers >> np.uint64(31))
+
+
+class _Cuts(dict):
+    """Known ways to cut words into pieces, by number; maps a word to its cut without skips.
+
+    ``after`` maps a cut and the next merge to skip, as one number, to the cut that
+    results.  Cut 0 stands for all that is not kept: long words, words that come for
+    the first time, and whatever comes once ``limit`` cuts are known.
+    """
 
-    def __init__(self, vocabulary: PieceVocabulary, key: int, limit: int):
+    def __init__(self, vocabulary: PieceVocabulary, limit: int):
         super().__init__()
-        self._vocabulary, self._key, self._limit = vocabulary, key, limit
+        self._vocabulary, self._limit = vocabulary, limit
+        self.after = _After(self)
+        self.packed, self.merges = [b""], array("q", [0])  # pieces as two-byte ids; merges that came up
+        self._made: list[tuple[str, tuple[int, ...]]] = [("", ())]
+        self._once: set[str] = set()
+
+    def __missing__(self, word: str) -> int:
+        if len(word) > KEPT_WORD or self.full():
+            return 0
+        if word not in self._once:
+            self._once.add(word)
+            return 0
+        self._once.remove(word)
+        self[word] = cut = self._add(word, ())
+        return cut
+
+    def full(self) -> bool:
+        return len(self.packed) + len(self._once) // 2 > self._limit
+
+    def skip(self, cut: int, merge: int) -> int:
+        word, skips = self._made[cut]
+        return self._add(word, (*skips, merge))
+
+    def _add(self, word: str, skips: tuple[int, ...]) -> int:
+        ids, merges = self._vocabulary.merge(word, skips)
+        self.packed.append(array("H", ids).tobytes())
+        self.merges.append(merges)
+        self._made.append((word, skips))
+        return len(self.packed) - 1
+
+
+class _After(dict):
+    def __init__(self, cuts: _Cuts):
+        super().__init__()
+        self._cuts = cuts
 
-    def __missing__(self, word: str) -> bytes:
-        packed = array("H", self._vocabulary.merge(word, self._key)).tobytes()
-        if len(self) < self._limit and len(word) <= 40:
-            self[word] = packed
-        return packed
+    def __missing__(self, step: int) -> int:
+        if self._cuts.full():
+            return 0
+        self[step] = cut = self._cuts.skip(step >> 16, step & 0xFFFF)
+        return cut
 
 
 class _Letters(dict):
@@ -91,10 +148,10 @@ class PieceVocabulary:
     """A SentencePiece BPE model with byte fallback.
 
     ``dropout`` is the share of merges skipped; at 0 the pieces are those of
-    SentencePiece itself.  ``known_words`` bounds the memory.
+    SentencePiece itself.  ``known_cuts`` bounds the memory.
     """
 
-    def __init__(self, path: str, dropout: float = 0.1, seed: int = 0, known_words: int = 1_600_000):
+    def __init__(self, path: str, dropout: float = 0.1, seed: int = 0, known_cuts: int = 1_000_000):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self._bytes = {int(p[3:5], 16): i for i, p in enumerate(pieces) if model.is_byte(i)}
@@ -106,36 +163,53 @@ class PieceVocabulary:
         self._spelled = [p.replace(SPACE, " ").encode() for p in pieces]
         for byte, i in self._bytes.items():
             self._spelled[i] = bytes([byte])
-        self._skip_below = int(dropout * (1 << 32))
-        variants = VARIANTS if dropout else 1
-        self._variants = [_Words(self, xxhash.xxh64_intdigest(struct.pack("<qi", seed, v)), known_words // variants)
-                          for v in range(variants)]
+        self._dropout, self._seed = dropout, seed
+        self._cuts = _Cuts(self, known_cuts)
+
+    def _gaps(self, keys: np.ndarray, number: int | np.ndarray) -> np.ndarray:
+        """How many merges go through before the next skip, the ``number``-th of a word; geometrically distributed."""
+        drawn = (_mixed(keys + np.uint64(GOLDEN) * np.asarray(number, dtype=np.uint64)) >> np.uint64(11)) + 0.5
+        if self._dropout >= 1:
+            return np.zeros(drawn.shape, dtype=np.int64)
+        return (np.log(drawn * 2.0 ** -53) / math.log1p(-self._dropout)).clip(max=1 << 40).astype(np.int64)
+
+    def _skips(self, keys: np.ndarray) -> Iterator[Iterator[int]]:
+        """For each key of a word, the merges to skip, without end."""
 
-    def _skipped(self, key: int, place: int, rank: int) -> bool:
-        mixed = (key ^ (place << 32) ^ rank) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF
-        return mixed >> 32 < self._skip_below
+        def more(key: np.uint64, at: int) -> Iterator[int]:
+            for number in count(SKIPS_AT_ONCE, 64):
+                ends = at + np.cumsum(self._gaps(key, np.arange(number, number + 64)) + 1)
+                yield from ends.tolist()
+                at = int(ends[-1])
 
-    def merge(self, word: str, key: int) -> list[int]:
-        """Ids of one word with the space before it, which ``word`` leaves out."""
+        first = np.cumsum(self._gaps(keys[:, None], np.arange(SKIPS_AT_ONCE)) + 1, axis=1) - 1
+        return (chain(skips, more(key, skips[-1])) for key, skips in zip(keys, first.tolist()))
+
+    def merge(self, word: str, skips: Iterable[int] = ()) -> tuple[list[int], int]:
+        """Ids of one word with the space before it, which ``word`` leaves out, and how many merges came up.
+
+        ``skips`` are the merges to skip, in order, counted as they come up.
+        """
         # A character without a piece never merges; nor does a space sign that the text itself holds.
         ids = list(map(self._letters.__getitem__, " " + word))
-        word_key = xxhash.xxh64_intdigest(word.encode(), key) if self._skip_below else 0
-        places, ids = (self._merge_short if len(ids) <= SHORT_WORD else self._merge_long)(ids, word_key)
+        places, ids, merges = (self._merge_short if len(ids) <= SHORT_WORD else self._merge_long)(ids, iter(skips))
         if min(ids) >= 0:
-            return ids
+            return ids, merges
         found = []
         for place, i in zip(places, ids):
             found += [i] if i >= 0 else [self._bytes[b] for b in word[place - 1].encode()]
-        return found
+        return found, merges
 
-    def _merge_short(self, ids: list[int], key: int) -> tuple[list[int], list[int]]:
-        """Places and ids of the pieces left; the agenda is a list that is searched anew each time."""
-        pairs, by_rank, skips, places = self._pairs, self._by_rank, self._skip_below, list(range(len(ids)))
+    def _merge_short(self, ids: list[int], skips: Iterator[int]) -> tuple[list[int], list[int], int]:
+        """Places and ids of the pieces left, and the merges that came up; the agenda is a list searched anew each time."""
+        pairs, by_rank, places = self._pairs, self._by_rank, list(range(len(ids)))
+        merges, skip = 0, next(skips, -1)
         agenda = list(map(pairs.__getitem__, zip(ids, ids[1:])))
         while agenda and (rank := min(agenda)) != NO_MERGE:
             at = agenda.index(rank)
-            if skips and self._skipped(key, places[at], rank):
-                agenda[at] = NO_MERGE
+            merges += 1
+            if merges - 1 == skip:
+                agenda[at], skip = NO_MERGE, next(skips, -1)
                 continue
             ids[at] = by_rank[rank]
             del ids[at + 1], places[at + 1], agenda[at]
@@ -143,20 +217,23 @@ class PieceVocabulary:
                 agenda[at] = pairs[ids[at], ids[at + 1]]
             if at:
                 agenda[at - 1] = pairs[ids[at - 1], ids[at]]
-        return places, ids
+        return places, ids, merges
 
-    def _merge_long(self, ids: list[int], key: int) -> tuple[list[int], list[int]]:
+    def _merge_long(self, ids: list[int], skips: Iterator[int]) -> tuple[list[int], list[int], int]:
         """The same with a heap as agenda, whose cost hardly grows with the word."""
         size = len(ids)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
         agenda = [(self._pairs[pair], left, *pair) for left, pair in enumerate(zip(ids, ids[1:]))]
         heapq.heapify(agenda)
+        merges, skip = 0, next(skips, -1)
         while agenda:
             rank, left, first, second = heapq.heappop(agenda)
             right = after[left]
             if rank == NO_MERGE or right >= size or (ids[left], ids[right]) != (first, second):
                 continue  # no merge, or one of the two has merged otherwise
-            if self._skip_below and self._skipped(key, left, rank):
+            merges += 1
+            if merges - 1 == skip:
+                skip = next(skips, -1)
                 continue
             ids[left], ids[right], after[left] = self._by_rank[rank], GONE, after[right]
             if after[left] < size:
@@ -166,16 +243,30 @@ class PieceVocabulary:
                     pair = ids[one], ids[after[one]]
                     heapq.heappush(agenda, (self._pairs[pair], one, *pair))
         places = [place for place in range(size) if ids[place] != GONE]
-        return places, [ids[place] for place in places]
+        return places, [ids[place] for place in places], merges
 
-    def encode(self, text: str, turn: int = 0) -> np.ndarray:
-        """Ids of ``text``; ``turn`` chooses the variant its first word takes."""
+    def encode(self, text: str, document: int = 0) -> np.ndarray:
+        """Ids of ``text``; ``document`` is its id, from which the merges to skip are drawn."""
         if not text:
             return np.empty(0, dtype="<u2")
         words = text.split(" ") if "  " not in text and text[0] != " " else [w[1:] for w in _WORD.findall(" " + text)]
-        known, parts = self._variants, [b""] * len(words)
-        for i in range(len(known)):
-            parts[i::len(known)] = map(known[(turn + i) % len(known)].__getitem__, words[i::len(known)])
+        key = xxhash.xxh64_intdigest(struct.pack("<qq", self._seed, document))
+        keys = _mixed(np.uint64(key) ^ np.arange(len(words), dtype=np.uint64))
+        known = self._cuts
+        cuts = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        if self._dropout:
+            skip = self._gaps(keys, 0)
+            left = np.flatnonzero(skip < np.frombuffer(known.merges, np.int64)[cuts])
+            for number in count(1):
+                if not len(left):
+                    break
+                cuts[left] = list(map(known.after.__getitem__, (cuts[left] << 16 | skip[left]).tolist()))
+                skip[left] += 1 + self._gaps(keys[left], number)
+                left = left[skip[left] < np.frombuffer(known.merges, np.int64)[cuts[left]]]
+        parts = list(map(known.packed.__getitem__, cuts.tolist()))
+        new = np.flatnonzero(cuts == 0)
+        for at, skips in zip(new.tolist(), self._skips(keys[new]) if self._dropout else repeat(())):
+            parts[at] = array("H", self.merge(words[at], skips)[0]).tobytes()
         return np.frombuffer(b"".join(parts), dtype="<u2")
 
     def decode(self, ids: np.ndarray) -> str:
@@ -206,7 +297,7 @@ def encode_pieces(docs: DataFrame, path: str | None = None, dropout: float = 0.1
                 found, same = [], []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
                     text = text.as_py() or ""
-                    found.append(vocabulary.encode(text, (doc_id or 0) % VARIANTS))
+                    found.append(vocabulary.encode(text, doc_id or 0))
                     same.append(vocabulary.decode(found[-1]) == text)
                 sizes = np.array([len(ids) for ids in found], dtype=np.int32)
                 offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
