@@ -43,12 +43,11 @@ KINDS = ("assign", "access", "hex", "random")
 CHARACTERS_PER_TOKEN = 1.9
 
 # Strings that look random but are no secrets: digests in hex (MD5 and the SHA family),
-# UUIDs, numbers with separators, and names made of words.
+# UUIDs, and numbers with separators.
 KNOWN = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|[0-9+/_=-]+"
-    r"|(?:[A-Z]?[a-z]+|[A-Z]+)(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[+/_=-]*)")
+    r"|[0-9+/_=-]+)")
 
 
 class Span(NamedTuple):
