@@ -37,7 +37,7 @@ HEX = re.compile(r"[0-9a-f]+")
 # Every access key, long hex number and random string lies within such a run.
 LONG_RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
-SHORTEST = {"assign": 6, "access": 20, "hex": 24}
+SHORTEST = {"assign": 6, "access": 20, "hex": 24, "random": 20}
 KINDS = ("assign", "access", "hex", "random")
 
 CHARACTERS_PER_TOKEN = 1.9
@@ -85,13 +85,16 @@ def find_secrets(text: str | None, encoding: tiktoken.Encoding) -> list[Span]:
         for order, pattern in ((1, ACCESS_KEY), (2, HEX)):
             found += [Span(at + m.start(), order, at + m.end()) for m in pattern.finditer(run)
                       if len(m[0]) >= SHORTEST[KINDS[order]]]
-    named = deque(sorted(found))
-    reach = 0  # where the named spans that begin before the end of a run end at last
+    aside = deque(sorted((s.start, s.end) for s in found))
+    reach = 0  # where the spans set aside so far end at last
     for at, run in runs:
-        while named and named[0].start < at + len(run):
-            reach = max(reach, named.popleft().end)
-        if reach <= at and looks_random(run, encoding):
-            found.append(Span(at, 3, at + len(run)))
+        end = at + len(run)
+        while reach < end:
+            start = max(at, reach)
+            stop, reach = aside.popleft() if aside and aside[0][0] < end else (end, end)
+            reach = max(start, reach)
+            if stop - start >= SHORTEST["random"] and looks_random(text[start:stop], encoding):
+                found.append(Span(start, 3, stop))
     return sorted(found)
 
 
