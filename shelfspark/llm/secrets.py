@@ -2,8 +2,9 @@
 
 A vocabulary trained on text needs few tokens for words, but about one token for
 every one or two characters of a random string.  Long strings with fewer
-characters per token than that limit are reported, after digests, identifiers
-and other strings that only look random have been set aside.
+characters per token than that limit are reported, after digests and
+identifiers, which only look random, have been set aside.  Of a path or link,
+only the stretch that looks random is reported, not the words beside it.
 """
 
 from __future__ import annotations
@@ -42,12 +43,16 @@ KINDS = ("assign", "access", "hex", "random")
 
 CHARACTERS_PER_TOKEN = 1.9
 
-# Strings that look random but are no secrets: digests in hex (MD5 and the SHA family),
-# UUIDs, and numbers with separators.
+# Parts of a run that look random but are no secrets: digests in hex (MD5 and the SHA family) and UUIDs.
 KNOWN = re.compile(
-    r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|[0-9+/_=-]+)")
+    r"(?<![A-Za-z0-9])(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
+    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})(?![A-Za-z0-9])")
+
+# What lies between the separators of a run.
+PART = re.compile(r"[A-Za-z0-9]+")
+
+# Parts up to so long, or with fewer characters per token, may as well be the edge of a random string as a word.
+SHORT_PART, WORD_CHARACTERS_PER_TOKEN = 3, 2.4
 
 
 class Span(NamedTuple):
@@ -69,9 +74,50 @@ def rank_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def looks_random(run: str, encoding: tiktoken.Encoding) -> bool:
-    """True if the vocabulary is as inefficient on ``run`` as on random characters."""
-    return not KNOWN.fullmatch(run) and len(run) < CHARACTERS_PER_TOKEN * len(encoding.encode_ordinary(run))
+def random_stretches(run: str, encoding: tiktoken.Encoding) -> list[tuple[int, int]]:
+    """Where the vocabulary is as inefficient on ``run`` as on random characters.
+
+    Each part between separators scores by how many characters it falls short of
+    the limit for its tokens; numbers never speak for a secret.  The stretches are
+    those of maximal sum, found in one pass: parts join if that raises the sum of both.
+    They take in neighbours that are no clear words, if the sum stays above zero.
+    """
+    parts = [(m.start(), m.end()) for m in PART.finditer(run)]
+    stretches: list[tuple[int, int, float, float, int]] = []  # first and last part, sums before and after, see below
+    sums, vague = [0.0], []
+    for last, (start, end) in enumerate(parts):
+        size, tokens = end - start, len(encoding.encode_ordinary(run[start:end]))
+        score = CHARACTERS_PER_TOKEN * tokens - size
+        number = run[start:end].isdigit()
+        vague.append(size <= SHORT_PART or not number and size < WORD_CHARACTERS_PER_TOKEN * tokens)
+        before, total = sums[-1], sums[-1] + (min(0.0, score) if number else score)
+        sums.append(total)
+        if total <= before:
+            continue
+        first, at = last, len(stretches) - 1
+        while at >= 0:
+            earlier_first, _, earlier_before, earlier_total, lower = stretches[at]
+            if earlier_before < before:
+                if earlier_total >= total:
+                    break
+                first, before = earlier_first, earlier_before
+                del stretches[at:]
+            at = lower  # the last stretch before that one with a lower sum before it
+        stretches.append((first, last, before, total, at))
+    found, done = [], 0
+    for first, last, *_ in stretches:
+        if last < done:
+            continue
+        low, high = max(first, done), last + 1
+        while low > done and vague[low - 1] and sums[high] > sums[low - 1]:
+            low -= 1
+        while high < len(parts) and vague[high] and sums[high + 1] > sums[low]:
+            high += 1
+        done = high
+        start, end = parts[low][0] if low else 0, parts[high - 1][1] if high < len(parts) else len(run)
+        if end - start >= SHORTEST["random"]:
+            found.append((start, end))
+    return found
 
 
 def find_secrets(text: str | None, encoding: tiktoken.Encoding) -> list[Span]:
@@ -85,7 +131,8 @@ def find_secrets(text: str | None, encoding: tiktoken.Encoding) -> list[Span]:
         for order, pattern in ((1, ACCESS_KEY), (2, HEX)):
             found += [Span(at + m.start(), order, at + m.end()) for m in pattern.finditer(run)
                       if len(m[0]) >= SHORTEST[KINDS[order]]]
-    aside = deque(sorted((s.start, s.end) for s in found))
+    known = [(at + m.start(), at + m.end()) for at, run in runs for m in KNOWN.finditer(run)]
+    aside = deque(sorted([(s.start, s.end) for s in found] + known))
     reach = 0  # where the spans set aside so far end at last
     for at, run in runs:
         end = at + len(run)
@@ -93,8 +140,8 @@ def find_secrets(text: str | None, encoding: tiktoken.Encoding) -> list[Span]:
             start = max(at, reach)
             stop, reach = aside.popleft() if aside and aside[0][0] < end else (end, end)
             reach = max(start, reach)
-            if stop - start >= SHORTEST["random"] and looks_random(text[start:stop], encoding):
-                found.append(Span(start, 3, stop))
+            if stop - start >= SHORTEST["random"]:
+                found += [Span(start + a, 3, start + b) for a, b in random_stretches(text[start:stop], encoding)]
     return sorted(found)
 
 
