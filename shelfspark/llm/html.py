@@ -37,6 +37,17 @@ CONTAINERS = set("article aside body details dialog div dl fieldset footer form
 # Elements that a page's head may hold; any other one ends it, since its end tag may be left out.
 IN_HEAD = set("base link meta noscript script style template title".split())
 
+# End tags that may be left out: what a start tag ends, and the elements beyond which it ends nothing.
+_CELLS, _ROWS = {"td", "th", "caption"}, {"thead", "tbody", "tfoot"}
+_ITEM_SCOPE = BLOCKS - {"address", "div", "p"}
+_PARAGRAPH = {"p"}, {"table", "td", "th", "caption", "button", "object", "template"}
+ENDS = {tag: [_PARAGRAPH] for tag in BLOCKS - _CELLS - _ROWS - {"tr", "body", "legend", "optgroup", "option"}}
+ENDS["li"] = [({"li"}, _ITEM_SCOPE), _PARAGRAPH]
+ENDS["dt"] = ENDS["dd"] = [({"dt", "dd"}, _ITEM_SCOPE), _PARAGRAPH]
+ENDS["td"] = ENDS["th"] = [(_CELLS, {"table"})]
+ENDS["tr"] = [(_CELLS | {"tr"}, {"table"})]
+ENDS |= {tag: [(_CELLS | _ROWS | {"tr"}, {"table"})] for tag in _ROWS}
+
 BOILERPLATE = set("aside dialog footer form menu nav search header".split())
 CONTENT = {"article", "main"}
 
@@ -116,6 +127,8 @@ class PageBlocks(HTMLParser):
             self._heading = tag in ("h1", "h2", "h3")
         if self._open[-1].tag == "head" and tag not in IN_HEAD:
             self.handle_endtag("head")
+        for ended, scope in ENDS.get(tag, ()):
+            self._end_open(ended, scope)
         if tag in VOID:
             return
         above = self._open[-1]
@@ -127,6 +140,20 @@ class PageBlocks(HTMLParser):
         self._open.append(_Open(tag, above.silent or tag in SILENT, evidence, container))
         self._counts[tag] += 1
 
+    def _end_open(self, ended: set[str], scope: set[str]) -> None:
+        """Ends the open elements of these kinds, as far as the innermost one of ``scope``."""
+        if not any(self._counts[tag] for tag in ended):
+            return
+        outermost = None
+        for at in range(len(self._open) - 1, 0, -1):
+            if self._open[at].tag in ended:
+                outermost = at
+            elif self._open[at].tag in scope:
+                break
+        if outermost:
+            self._counts.subtract(element.tag for element in self._open[outermost:])
+            del self._open[outermost:]
+
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._finish()
