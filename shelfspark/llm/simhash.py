@@ -15,15 +15,16 @@ thousands of near copies costs as many rows as it has members.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfspark.llm.tasks import map_batches
 from shelfspark.operators.graph import connected_components
@@ -34,6 +35,9 @@ HASH_SEED = 42
 # Fingerprints of a shard; more shards mean more visits, larger ones more work in a task.
 SHARD_FINGERPRINTS = 40_000
 
+# Fingerprints that visit a shard together; more of them come in blocks, which each meet the shard's own ones.
+BLOCK_VISITORS = 200_000
+
 # Fingerprints drawn to choose vantage points and boundaries.
 VANTAGE_SAMPLE = 20_000
 
@@ -64,16 +68,19 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row, the fingerprint as a signed bigint."""
+def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text",
+                 keep: Sequence[Column] = ()) -> DataFrame:
+    """``(doc_id, fingerprint)`` of every row, the fingerprint as a signed bigint, then the columns to ``keep``."""
+    given = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"), *keep)
+    schema = StructType([given.schema["doc_id"], StructField("fingerprint", LongType()), *given.schema[2:]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64)), *batch.columns[2:]],
+                                             schema.names)
 
-    return (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-            .transform(map_batches, run, "doc_id bigint, fingerprint bigint"))
+    return given.transform(map_batches, run, schema)
 
 
 @dataclass
@@ -164,8 +171,8 @@ class Forest:
                 self.root = above
 
 
-def link_within(values: np.ndarray, living: np.ndarray, radius: int) -> np.ndarray:
-    """Links each value to those of the ``living`` ones within ``radius`` bits; returns group names."""
+def link_within(values: np.ndarray, living: np.ndarray, asking: np.ndarray, radius: int) -> np.ndarray:
+    """Links each of the ``asking`` values to the ``living`` ones within ``radius`` bits; returns group names."""
     forest = Forest(len(values))
 
     def search(points: np.ndarray, queries: np.ndarray) -> None:
@@ -184,7 +191,7 @@ def link_within(values: np.ndarray, living: np.ndarray, radius: int) -> np.ndarr
         search(points[near], queries[reach <= boundary + radius])
         search(points[~near], queries[reach > boundary - radius])
 
-    search(np.flatnonzero(living), np.arange(len(values)))
+    search(np.flatnonzero(living), np.flatnonzero(asking))
     return forest.root
 
 
@@ -199,22 +206,39 @@ def fingerprint_links(spark: SparkSession, distinct: DataFrame, radius: int) ->
     drawn = distinct.filter(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
     sample = np.array([r[0] for r in drawn.select("fingerprint").limit(VANTAGE_SAMPLE).collect()] if depth else [],
                       dtype=np.int64)
-    tree, _ = vantage_tree(np.sort(sample).view(np.uint64), depth)
+    sample = np.sort(sample).view(np.uint64)
+    tree, shards = vantage_tree(sample, depth)
+    blocks = np.ones(shards, dtype=np.int64)
+    for shard, _, own in route(tree, sample, radius):
+        blocks[shard] += int((~own).sum() / len(sample) * n / BLOCK_VISITORS)
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             values = frame["fingerprint"].to_numpy(np.int64)
             for shard, at, own in route(tree, values.view(np.uint64), radius):
-                yield pd.DataFrame({"shard": np.int32(shard), "fingerprint": values[at], "own": own})
+                living, visitors, n_blocks = values[at[own]], values[at[~own]], blocks[shard]
+                yield pd.DataFrame({"shard": np.int32(shard), "block": visitors % n_blocks, "fingerprint": visitors,
+                                    "own": False})
+                for block in range(n_blocks):
+                    yield pd.DataFrame({"shard": np.int32(shard), "block": block, "fingerprint": living, "own": True})
 
     def link(frame: pd.DataFrame) -> pd.DataFrame:
-        values = frame["fingerprint"].to_numpy(np.int64)
-        root = link_within(values.view(np.uint64), frame["own"].to_numpy(bool), radius)
+        values, own = frame["fingerprint"].to_numpy(np.int64), frame["own"].to_numpy(bool)
+        asking = ~own | (frame["block"].iloc[0] == 0)  # a shard's own ones meet each other in one block only
+        root = link_within(values.view(np.uint64), own, asking, radius)
         linked = np.flatnonzero(root != np.arange(len(values)))
         return pd.DataFrame({"a": values[linked], "b": values[root[linked]]})
 
-    dealt = distinct.select("fingerprint").mapInPandas(deal, "shard int, fingerprint bigint, own boolean")
-    return dealt.groupBy("shard").applyInPandas(link, "a bigint, b bigint")
+    dealt = distinct.select("fingerprint").mapInPandas(
+        deal, "shard int, block bigint, fingerprint bigint, own boolean")
+    return dealt.groupBy("shard", "block").applyInPandas(link, "a bigint, b bigint")
+
+
+def fingerprint_groups(spark: SparkSession, distinct: DataFrame, radius: int) -> DataFrame:
+    """Adds ``root`` to ``distinct``, which has one row per fingerprint: equal for all that links connect."""
+    linked = connected_components(spark, fingerprint_links(spark, distinct, radius))
+    return (distinct.join(linked, distinct["fingerprint"] == linked["id"], "left")
+            .select(*distinct.columns, F.coalesce("component", "fingerprint").alias("root")).checkpoint())
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 4, radius: int = 4,
@@ -230,9 +254,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 4
     checkpoint_root(spark)
     marked = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
-    linked = connected_components(spark, fingerprint_links(spark, distinct, radius))
-    grouped = (distinct.join(linked, distinct["fingerprint"] == linked["id"], "left")
-               .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")).checkpoint())
+    grouped = fingerprint_groups(spark, distinct, radius)
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     named = grouped.join(smallest, "root").select("fingerprint", "component_id")
     return (marked.join(named, "fingerprint")
@@ -244,15 +266,22 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(spark, spark.read.parquet(f"{folder}/documents.parquet"))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` with one document left of each near-duplicate group, the one with the smallest doc_id.
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 4, radius: int = 4,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with exactly one row left of each near-duplicate group, one with its smallest id.
 
-    Of rows that repeat a doc_id, one stays.  Rows without a doc_id all stay,
-    since nothing names them.
+    Rows are told apart by id and text together, so an id on two different texts
+    loses neither.  Rows without an id stay only if no row of their group has one.
     """
-    groups = (near_duplicates(spark, docs, shingle_words, radius).filter("doc_id is not null").groupBy("doc_id")
-              .agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("copies")).checkpoint())
-    gone = groups.filter("doc_id <> component_id or copies > 1").select("doc_id")
-    repeated = groups.filter("doc_id = component_id and copies > 1").select("doc_id")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(gone, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    checkpoint_root(spark)
+    row_id, text = F.col(id_col).cast("bigint"), F.col(text_col).cast("string")
+    names = [F.coalesce(row_id, F.lit(0)).alias("a"), F.xxhash64(row_id.isNull(), text).alias("b")]
+    prints = fingerprints(docs, shingle_words, id_col, text_col, keep=[row_id.isNull().alias("unnamed"), *names]).checkpoint()
+    copies = prints.groupBy("fingerprint", "unnamed", "a", "b").agg(F.count(F.lit(1)).alias("copies"))
+    distinct = copies.groupBy("fingerprint").agg(F.min(F.struct("unnamed", "a", "b", "copies")).alias("first")).checkpoint()
+    chosen = (fingerprint_groups(spark, distinct, radius).groupBy("root").agg(F.min("first").alias("first"))
+              .select("first.*").checkpoint())
+    rows = docs.select(F.struct("*").alias("row"), *names)
+    once = rows.join(chosen.filter("copies = 1"), ["a", "b"], "left_semi")
+    repeated = rows.join(chosen.filter("copies > 1"), ["a", "b"], "left_semi").dropDuplicates(["a", "b"])
+    return once.unionByName(repeated).select("row.*")

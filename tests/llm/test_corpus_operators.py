@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -122,7 +122,8 @@ def plain_fingerprint(text, size):
 
 
 def test_near_duplicates_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "SHARD_FINGERPRINTS", 60)  # so that a small corpus fills several shards
+    monkeypatch.setattr(simhash, "SHARD_FINGERPRINTS", 60)  # so that a small corpus fills several shards,
+    monkeypatch.setattr(simhash, "BLOCK_VISITORS", 50)  # which are visited in several blocks
     rng = np.random.default_rng(4)
     words = [f"W{i}" for i in range(400)]
     texts = [" ".join(rng.choice(words, 120)) for _ in range(220)]
@@ -142,14 +143,20 @@ def test_links_within_a_radius_are_exact(monkeypatch):
     values = np.unique(rng.integers(0, 2**20, 500, dtype=np.uint64))
     everyone = np.ones(len(values), dtype=bool)
     expected = components(len(values), lambda i, j: int(values[i] ^ values[j]).bit_count() <= 2)
-    assert simhash.link_within(values, everyone, 2).tolist() == expected
-
-
-def test_repeated_ids_and_rows_without_one(spark):
-    docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (None, "a"), (3, "other")], "doc_id bigint, text string")
-    kept = simhash.drop_near_duplicates(spark, docs).collect()
-    assert sorted((r["doc_id"] or 0) for r in kept) == [0, 1, 3]
+    assert simhash.link_within(values, everyone, everyone, 2).tolist() == expected
+
+
+def test_one_row_of_each_group_is_left(spark):
+    one, other = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
+    rows = [(4, one), (5, one), (5, other), (6, other), (7, "c"), (7, "c"), (None, one), (None, "d"), (None, "d"), (8, None)]
+    docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id bigint, text string, a int, root string")
+    kept = simhash.drop_near_duplicates(spark, docs)
+    assert kept.columns == docs.columns
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter(
+        [(4, one), (5, other), (7, "c"), (None, "d"), (8, None)])
+    assert simhash.drop_near_duplicates(spark, docs.limit(0)).count() == 0
     assert simhash.near_duplicates(spark, docs.limit(0)).count() == 0
+    assert simhash.near_duplicates(spark, docs).count() == len(rows)
 
 
 def test_embeddings_link_as_brute_force_does(spark, monkeypatch):
