@@ -11,9 +11,10 @@ block follows its surroundings.  The minimum cut labels the whole page at once.
 from __future__ import annotations
 
 import re
-from collections import Counter, deque
+from bisect import bisect_right
+from collections import defaultdict, deque
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -37,16 +38,22 @@ CONTAINERS = set("article aside body details dialog div dl fieldset footer form
 # Elements that a page's head may hold; any other one ends it, since its end tag may be left out.
 IN_HEAD = set("base link meta noscript script style template title".split())
 
-# End tags that may be left out: what a start tag ends, and the elements beyond which it ends nothing.
+# Elements whose content is plain text up to their end tag.
+PLAIN_TEXT = set("script style textarea title iframe xmp noembed noframes".split())
+
+# End tags that may be left out: what a start tag ends, and which of SCOPES keeps it from ending more.
 _CELLS, _ROWS = {"td", "th", "caption"}, {"thead", "tbody", "tfoot"}
 _ITEM_SCOPE = BLOCKS - {"address", "div", "p"}
-_PARAGRAPH = {"p"}, {"table", "td", "th", "caption", "button", "object", "template"}
+SCOPES = {"paragraph": {"table", "td", "th", "caption", "button", "object", "template"}, "table": {"table"},
+          "list item": _ITEM_SCOPE - {"li"}, "term": _ITEM_SCOPE - {"dt", "dd"}}
+_PARAGRAPH = {"p"}, "paragraph"
 ENDS = {tag: [_PARAGRAPH] for tag in BLOCKS - _CELLS - _ROWS - {"tr", "body", "legend", "optgroup", "option"}}
-ENDS["li"] = [({"li"}, _ITEM_SCOPE), _PARAGRAPH]
-ENDS["dt"] = ENDS["dd"] = [({"dt", "dd"}, _ITEM_SCOPE), _PARAGRAPH]
-ENDS["td"] = ENDS["th"] = [(_CELLS, {"table"})]
-ENDS["tr"] = [(_CELLS | {"tr"}, {"table"})]
-ENDS |= {tag: [(_CELLS | _ROWS | {"tr"}, {"table"})] for tag in _ROWS}
+ENDS["li"] = [({"li"}, "list item"), _PARAGRAPH]
+ENDS["dt"] = ENDS["dd"] = [({"dt", "dd"}, "term"), _PARAGRAPH]
+ENDS["td"] = ENDS["th"] = [(_CELLS, "table")]
+ENDS["tr"] = [(_CELLS | {"tr"}, "table")]
+ENDS |= {tag: [(_CELLS | _ROWS | {"tr"}, "table")] for tag in _ROWS}
+BOUNDS = {tag: [name for name, tags in SCOPES.items() if tag in tags] for tag in set().union(*SCOPES.values())}
 
 BOILERPLATE = set("aside dialog footer form menu nav search header".split())
 CONTENT = {"article", "main"}
@@ -80,36 +87,95 @@ class _Open(NamedTuple):
     silent: bool
     evidence: float
     container: int
+    scopes: dict[str, int]  # the place of the innermost open element of each scope
+
+
+# A tag's name, then attributes one by one.  No pattern can try a character twice, so the time grows with the page only.
+_NAME = re.compile(r"</?([a-zA-Z][^\t\n\f\r />]*+)")
+_ATTRIBUTE = re.compile(r"""[\t\n\f\r /]*+(?:(>)|([^\t\n\f\r />][^\t\n\f\r />=]*+)"""
+                        r"""(?:[\t\n\f\r ]*+=[\t\n\f\r ]*+(?:"([^"]*+)"|'([^']*+)'|([^"'\t\n\f\r >][^\t\n\f\r >]*+)?+(?!["'])))?+)""")
+_COMMENT_END = re.compile(r"--!?>")
+_LEADING_ZEROS, _HUGE_NUMBER = re.compile(r"&#0++(?=[0-9])"), re.compile(r"&#[0-9]{8,}+;?")
+
+
+def _decoded(text: str) -> str:
+    """``text`` with its character references decoded; numbers beyond Unicode give the replacement character."""
+    if "&#" in text:
+        text = _HUGE_NUMBER.sub("\ufffd", _LEADING_ZEROS.sub("&#", text))
+    return unescape(text) if "&" in text else text
+
+
+def _attributes(html: str, at: int) -> tuple[dict[str, str], int]:
+    """The attributes of a tag from ``at`` on, and where the tag ends: at the page's end if it is never closed."""
+    found: dict[str, str] = {}
+    while part := _ATTRIBUTE.match(html, at):
+        at = part.end()
+        if part[1]:
+            return found, at
+        found.setdefault(part[2].lower(), _decoded(part[3] or part[4] or part[5] or ""))
+    return found, len(html)
+
 
+class PageBlocks:
+    """Cuts a page into blocks with their weights.
 
-class PageBlocks(HTMLParser):
-    """Cuts a page into blocks with their weights."""
+    Broken markup is read as browsers read it: unknown declarations and marked
+    sections are comments, and a tag, comment or script that never ends takes the
+    rest of the page.
+    """
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open = [_Open("", False, 0.0, 0)]
-        self._counts: Counter[str] = Counter()
+        self._open = [_Open("", False, 0.0, 0, dict.fromkeys(SCOPES, 0))]
+        self._places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements, by tag
         self._containers = 0
         self._parts: list[str] = []
         self._linked = 0
         self._heading = False
 
-    def _evidence(self, tag: str, attributes: list[tuple[str, str | None]], above: float) -> float:
+    def read(self, html: str) -> None:
+        """Takes in a whole page."""
+        at, data = 0, 0  # where to look next, and where text not taken in yet begins
+        while (at := html.find("<", at)) >= 0:
+            name = _NAME.match(html, at)
+            if not name and html[at + 1:at + 2] not in ("!", "?", "/"):
+                at += 1  # the sign itself
+                continue
+            self._text(html[data:at])
+            if name:
+                tag, closes = name[1].lower(), html[at + 1] == "/"
+                at = name.end()
+                attributes, at = ({}, at + 1) if html.startswith(">", at) else _attributes(html, at)
+                if closes:
+                    self._end(tag)
+                else:
+                    self._start(tag, attributes)
+                    if tag in PLAIN_TEXT:
+                        end = re.compile(rf"(?i:</{tag})(?=[\t\n\f\r />])").search(html, at)
+                        at = end.start() if end else len(html)
+            elif html.startswith("<!--", at):
+                end = _COMMENT_END.search(html, at + 2)
+                at = end.end() if end else len(html)
+            else:
+                at = html.find(">", at) + 1 or len(html)
+            data = at
+        self._text(html[data:])
+        self._finish()
+
+    def _evidence(self, tag: str, given: dict[str, str], above: float) -> float:
         """What an element's purpose says of its text; boilerplate holds for all that is inside."""
         if tag == "main":
             return WEIGHTS["content element"]
         if above < 0:
             return above
-        given = dict(attributes)
         if tag in BOILERPLATE and not (tag == "header" and above > 0):
             return WEIGHTS["boilerplate element"]
-        if "hidden" in given or "display:none" in (given.get("style") or "").replace(" ", "").lower() \
+        if "hidden" in given or "display:none" in given.get("style", "").replace(" ", "").lower() \
                 or given.get("aria-hidden") == "true":
             return WEIGHTS["boilerplate element"]
         evidence = max(above, WEIGHTS["content element"]) if tag in CONTENT else above
         if tag not in ("html", "body"):
-            for name in " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower().split():
+            for name in " ".join(given.get(k, "") for k in ("class", "id", "role")).lower().split():
                 words = re.split(r"[-_]+", name)
                 if any(map(WRAPPER_NAMES.fullmatch, words)):
                     continue
@@ -119,54 +185,55 @@ class PageBlocks(HTMLParser):
                     evidence = max(evidence, WEIGHTS["content name"])
         return evidence
 
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
             self._parts.append(" ")
         if tag in BLOCKS:
             self._finish()
             self._heading = tag in ("h1", "h2", "h3")
         if self._open[-1].tag == "head" and tag not in IN_HEAD:
-            self.handle_endtag("head")
+            self._end("head")
         for ended, scope in ENDS.get(tag, ()):
             self._end_open(ended, scope)
         if tag in VOID:
             return
-        above = self._open[-1]
-        container = above.container
+        above, place = self._open[-1], len(self._open)
+        container, scopes = above.container, above.scopes
         if tag in CONTAINERS:
             self._containers += 1
             container = self._containers
+        if tag in BOUNDS:
+            scopes = scopes | dict.fromkeys(BOUNDS[tag], place)
         evidence = self._evidence(tag, attributes, above.evidence) if attributes or tag in CONTAINERS else above.evidence
-        self._open.append(_Open(tag, above.silent or tag in SILENT, evidence, container))
-        self._counts[tag] += 1
+        self._open.append(_Open(tag, above.silent or tag in SILENT, evidence, container, scopes))
+        self._places[tag].append(place)
 
-    def _end_open(self, ended: set[str], scope: set[str]) -> None:
+    def _end_open(self, ended: set[str], scope: str) -> None:
         """Ends the open elements of these kinds, as far as the innermost one of ``scope``."""
-        if not any(self._counts[tag] for tag in ended):
-            return
-        outermost = None
-        for at in range(len(self._open) - 1, 0, -1):
-            if self._open[at].tag in ended:
-                outermost = at
-            elif self._open[at].tag in scope:
-                break
-        if outermost:
-            self._counts.subtract(element.tag for element in self._open[outermost:])
-            del self._open[outermost:]
-
-    def handle_endtag(self, tag: str) -> None:
+        bound = self._open[-1].scopes[scope]
+        within = [places[bisect_right(places, bound)] for tag in ended
+                  if (places := self._places.get(tag)) and places[-1] > bound]
+        if within:
+            self._close(min(within))
+
+    def _close(self, place: int) -> None:
+        """Ends the open elements from ``place`` on."""
+        for element in self._open[place:]:
+            self._places[element.tag].pop()
+        del self._open[place:]
+
+    def _end(self, tag: str) -> None:
         if tag in BLOCKS:
             self._finish()
-        if self._counts[tag]:
-            while (closed := self._open.pop().tag) != tag:
-                self._counts[closed] -= 1
-            self._counts[tag] -= 1
+        if self._places.get(tag):
+            self._close(self._places[tag][-1])
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].silent:
-            self._parts.append(data)
-            if self._counts["a"]:
-                self._linked += len(data.strip())
+    def _text(self, text: str) -> None:
+        if text and not self._open[-1].silent:
+            text = _decoded(text)
+            self._parts.append(text)
+            if self._places.get("a"):
+                self._linked += len(text.strip())
 
     def _finish(self) -> None:
         text = " ".join("".join(self._parts).split())
@@ -180,10 +247,6 @@ class PageBlocks(HTMLParser):
             self.blocks.append(Block(text, weight, top.container))
         self._parts, self._linked = [], 0
 
-    def close(self) -> None:
-        super().close()
-        self._finish()
-
 
 class Network:
     """Maximum flow by Dinic's method; node 0 is the source, node 1 the sink."""
@@ -256,14 +319,17 @@ def content_blocks(blocks: list[Block]) -> list[bool]:
 def main_text(html: str | None) -> str:
     """The article of a page, one line a block; empty if there is none or ``html`` is null."""
     page = PageBlocks()
-    page.feed(html or "")
-    page.close()
+    page.read(html or "")
     return "\n".join(b.text for b, kept in zip(page.blocks, content_blocks(page.blocks)) if kept)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                  html_col: str = "html") -> DataFrame:
-    """``(page_id, url, text, n_chars)`` for every row of ``pages``."""
+    """``(page_id, url, text, n_chars)`` for every row of ``pages``.
+
+    A null or empty page has an empty text.  Malformed pages never fail: they give
+    the text that a browser would show of them, as far as it is content.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
