@@ -142,14 +142,14 @@ def run_expiry_notice_catchup(spark: SparkSession, source, as_of=None, last_run=
 
     The last successful run date comes from ``last_run`` or else from the
     latest earlier run in the state table (a week before as_of when there is
-    none).  Notices that another run has put in the outbox are not repeated.
-    Returns the patrons this run serves; running it again for the same as_of
-    returns and queues the same ones, so a restart loses nobody.
+    none).  Returns every patron whose notice fell on one of those days.  Their
+    messages go to the outbox of the daily job, but for those that it holds
+    already, so nobody gets two; running again for the same as_of adds nothing.
     """
     tables = library_tables(spark, source)
     as_of = resolve_as_of(as_of)
     state_path = _output(spark, source, "expiry_notice_catchup/state", state)
-    outbox_path = _output(spark, source, "expiry_notice_catchup/outbox", outbox)
+    outbox_path = _output(spark, source, "expiry_notice_outbox", outbox)
     if last_run is None:
         recorded = read_table(spark, state_path, "completed_for timestamp, run_date date")
         last = (recorded.filter(F.col("run_date") < F.lit(as_of.date())).agg(F.max("run_date")).first()[0]
@@ -157,14 +157,10 @@ def run_expiry_notice_catchup(spark: SparkSession, source, as_of=None, last_run=
         last_run = last or as_of.date() - dt.timedelta(days=7)
     first_day, last_day = patrons.catchup_window(as_of, resolve_date(last_run), days)
     expiring = in_days(F.col("expiration_date_gmt"), first_day, last_day)
-    notices = patrons.notice_rows(patrons.notice_candidates(tables, expiring), keep_date=True)
-    queued_by = f"catch-up {as_of.isoformat()}"
-    queued = read_table(spark, outbox_path, "patron_id bigint, expires_on string, queued_by string, expiry_date date")
-    if queued is not None:
-        notices = without_keys(notices, queued.filter(F.col("queued_by") != queued_by), NOTICE_KEYS)
-    notices = staged(notices)
-    _queue_notices(notices, outbox_path, queued_by, patrons.NOTICE_SUBJECT, patrons.TEXT_TEMPLATE,
-                   patrons.HTML_TEMPLATE)
+    notices = staged(patrons.notice_rows(patrons.notice_candidates(tables, expiring), keep_date=True))
+    queued = read_table(spark, outbox_path, "patron_id bigint, expires_on string, expiry_date date")
+    _queue_notices(notices if queued is None else without_keys(notices, queued, NOTICE_KEYS), outbox_path,
+                   f"catch-up {as_of.isoformat()}", patrons.NOTICE_SUBJECT, patrons.TEXT_TEMPLATE, patrons.HTML_TEMPLATE)
     state_row = spark.createDataFrame([(as_of, as_of.date())], "completed_for timestamp, run_date date")
     overwrite_partitions(state_row, state_path, ["run_date"])
     return notices.drop("expiry_date")
@@ -207,18 +203,18 @@ def checkin_error_rejects(spark: SparkSession, source, output: str | None = None
 
 def issue_checkin_actions(spark: SparkSession, source, as_of=None, actions: str | None = None,
                           log: str | None = None) -> DataFrame:
-    """Log the detected errors, then record one corrective request per error key.
+    """Log the detected errors, then record one corrective request per barcode, login and check-in group.
 
-    The action table is keyed by (barcode, username, checkin group); a key
-    already recorded is not added again, so replays issue no duplicates.
-    The log is written before any action.  Returns this run's requests.
+    The action table has one partition per run, which a rerun replaces, so replays
+    issue no duplicates, while an item that still or again fails at a later run gets
+    a new request.  The log is written before any action.  Returns this run's requests.
     """
     as_of = resolve_as_of(as_of)
     checkin_error_audit_log(spark, source, as_of, log)
     requests = staged(checkin.checkin_actions(spark, source, as_of))
-    append_new_keys(requests.withColumn("issued_at", F.lit(as_of)),
-                    _output(spark, source, "checkin_actions", actions),
-                    ["barcode", "username", "checkin_stat_group_code"])
+    run_key = f"{as_of:%Y%m%dT%H%M%S.%f}"
+    overwrite_partitions(requests.withColumn("issued_at", F.lit(as_of)).withColumn("run_key", F.lit(run_key)),
+                         _output(spark, source, "checkin_actions", actions), ["run_key"], covers=[{"run_key": run_key}])
     return requests
 
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.plans import checkin, deliveries, forecast, holds, new_items, patrons
+from shelfspark.session import work_dir
 from shelfspark.sinks import tables
 from shelfspark.sources.schema import TABLE_SCHEMAS
 from shelfspark.streaming import jobs
@@ -69,6 +70,12 @@ def test_actions_are_idempotent(spark, sf001):
     table = spark.read.parquet(f"{base}/actions")
     assert table.count() == first.count()
     assert table.select("barcode", "username", "checkin_stat_group_code").distinct().count() == table.count()
+    later = deliveries.issue_checkin_actions(spark, sf001, "2026-01-28 12:00:00", f"{base}/actions", f"{base}/log")
+    deliveries.issue_checkin_actions(spark, sf001, "2026-01-28 12:00:00", f"{base}/actions", f"{base}/log")
+    table = spark.read.parquet(f"{base}/actions")
+    assert table.count() == first.count() + later.count()
+    assert rows(table.filter("issued_at > '2026-01-20'").select(*later.columns)) == rows(later)
+    assert later.join(first, first.columns, "left_semi").count() > 0  # these items fail again and are requested again
 
 
 def test_overdue_outbox_keeps_one_reminder_per_patron_and_day(spark, sf001):
@@ -109,19 +116,30 @@ def test_outbox_upsert(spark, sf001):
     assert not any("None" in b or "null" in b for b in bodies)
 
 
-def test_catchup_skips_notices_in_outbox(spark, sf001):
+def test_catchup_queues_only_notices_missing_in_the_outbox(spark, sf001):
     base = fresh_dir()
-    deliveries.expiry_notice_outbox(spark, sf001, AS_OF, outbox=f"{base}/outbox")
-    added = deliveries.run_expiry_notice_catchup(spark, sf001, AS_OF, outbox=f"{base}/outbox",
-                                                 state=f"{base}/state")
-    assert added.filter(F.col("expires_on") == "Feb 13, 2026").count() == 0
-    outbox = rows(spark.read.parquet(f"{base}/outbox"))
-    again = deliveries.run_expiry_notice_catchup(spark, sf001, AS_OF, outbox=f"{base}/outbox",
-                                                 state=f"{base}/state")
-    assert rows(again) == rows(added) and rows(spark.read.parquet(f"{base}/outbox")) == outbox
-    next_day = deliveries.run_expiry_notice_catchup(spark, sf001, "2026-01-15 12:00:00", outbox=f"{base}/outbox",
-                                                    state=f"{base}/state")
-    assert {r["expires_on"] for r in next_day.collect()} == {"Feb 14, 2026"}
+
+    def catch_up(as_of):
+        return deliveries.run_expiry_notice_catchup(spark, sf001, as_of, outbox=f"{base}/outbox", state=f"{base}/state")
+
+    daily = deliveries.expiry_notice_outbox(spark, sf001, AS_OF, outbox=f"{base}/outbox")
+    served = catch_up(AS_OF)
+    outbox = spark.read.parquet(f"{base}/outbox")
+    assert served.filter(F.col("expires_on") == "Feb 13, 2026").filter("email is not null").count() == daily.count() > 0
+    assert outbox.filter(F.col("queued_by") == "daily 2026-01-14").count() == daily.count()
+    assert outbox.count() == served.filter("email is not null").count() > daily.count()
+    assert outbox.select("patron_id", "expires_on").distinct().count() == outbox.count()
+    before = rows(outbox)
+    assert rows(catch_up(AS_OF)) == rows(served) and rows(spark.read.parquet(f"{base}/outbox")) == before
+    assert {r["expires_on"] for r in catch_up("2026-01-15 12:00:00").collect()} == {"Feb 14, 2026"}
+
+
+def test_catchup_uses_the_outbox_of_the_daily_job_by_default(spark, sf001):
+    daily = deliveries.expiry_notice_outbox(spark, sf001, AS_OF)
+    served = deliveries.run_expiry_notice_catchup(spark, sf001, AS_OF)
+    outbox = spark.read.parquet(f"{work_dir(spark, sf001, 'expiry_notice_outbox')}")
+    assert served.count() > daily.count()
+    assert outbox.select("patron_id", "expires_on").distinct().count() == outbox.count()
 
 
 def test_marc_file_matches_records(spark, sf001):
