@@ -33,6 +33,9 @@ FORM_RATIO = 5
 # Words counted in a task before it hands them on.
 COUNTED_AT_ONCE = 1_000_000
 
+# Words of ranges that a task searches, about.
+TASK_WORDS = 60_000
+
 # Words of a range that are searched together; larger ranges are cut into blocks that meet pairwise.
 RANGE_WORDS = 4000
 
@@ -139,6 +142,7 @@ def neighbours(words: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
                      pa.array(map(len, found.values()), pa.int64()), pa.array([-n for n, _ in best], pa.int64()),
                      pa.array([word for _, word in best])], ["word", "n_near", "near_n", "near"])
 
+    tasks = 1 + 4 * words.count() // TASK_WORDS  # the work grows with the words, not with their few bytes
     ranges = _ranges(words, min_length)
     large = (ranges.groupBy("half").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > RANGE_WORDS)
              .select("half", F.ceil(F.col("size") / RANGE_WORDS).cast("int").alias("blocks")))
@@ -147,7 +151,7 @@ def neighbours(words: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
              .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("half", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"),
                      "shared", "shorter", "text", "n", "block"))
-    found = (dealt.repartition("half", "low", "high").sortWithinPartitions("half", "low", "high", "text")
+    found = (dealt.repartition(tasks, "half", "low", "high").sortWithinPartitions("half", "low", "high", "text")
              .transform(map_batches, run, "word string, n_near bigint, near_n bigint, near string"))
     best = F.min(F.struct((-F.col("near_n")).alias("n"), "near"))
     return (found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("best"))
