@@ -21,18 +21,22 @@ from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyarrow import fs, parquet
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shelfspark.llm.pieces import SPACE, model_file
+from shelfspark.llm.secrets import WORD_PATTERN
 from shelfspark.llm.tasks import map_batches
-from shelfspark.llm.tokens import PartEncoder, tokenizer_file
+from shelfspark.llm.tokens import byte_letters, tokenizer_file
 from shelfspark.session import checkpoint_root
 
 SEGMENTS = 64
@@ -126,14 +130,20 @@ class Parts(dict):
 
     def __init__(self, vocabulary: str, model: str, counts: PairCounts | None):
         super().__init__()
-        self._a, self._b, self._counts = PartEncoder(vocabulary, 40_000), sentencepiece.SentencePieceProcessor(model_file=model), counts
-        if self._a.tokenizer.get_vocab_size() > 1 << 16 or self._b.get_piece_size() > 1 << 16:
+        a, self._b, self._counts = Tokenizer.from_file(vocabulary), sentencepiece.SentencePieceProcessor(model_file=model), counts
+        if a.get_vocab_size() > 1 << 16 or self._b.get_piece_size() > 1 << 16:
             raise ValueError("ids of both vocabularies must fit two bytes")
-        # every character of a byte-level token is one byte
-        self._a_sizes = [len(self._a.tokenizer.id_to_token(i)) for i in range(self._a.tokenizer.get_vocab_size())]
+        letters = {letter: byte for byte, letter in byte_letters().items()}
+        special = {token.content for token in a.get_added_tokens_decoder().values()}
+        a_bytes = {bytes(map(letters.__getitem__, token)): i for token, i in a.get_vocab().items() if token not in special}
+        # The ids of a byte-level vocabulary are in the order of its merges, which is all that this faster encoder needs.
+        self._a = tiktoken.Encoding("a", pat_str=WORD_PATTERN, mergeable_ranks=a_bytes, special_tokens={})
+        self._a_sizes = np.zeros(1 << 16, dtype=np.int64)
+        self._a_sizes[list(a_bytes.values())] = list(map(len, a_bytes))
         self._b_bytes = [bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace(SPACE, " ").encode()
                          for i, piece in enumerate(map(self._b.id_to_piece, range(self._b.get_piece_size())))]
-        self._b_sizes = [len(b) for b in self._b_bytes]
+        self._b_sizes = np.array(list(map(len, self._b_bytes)))
+        self._written = [f"{i}{end}" for end in ",|,;" for i in range(1 << 16)] if counts else []
         self.forget()
 
     def forget(self) -> None:
@@ -155,48 +165,43 @@ class Parts(dict):
         if self._held > KNOWN_CHARACTERS:
             self.forget()
         found = [list(map(self.__getitem__, _BETWEEN_WORDS.split(text))) if text else [] for text in texts]
-        self._learn()
+        if self._new:
+            self._learn(self._new)
+            self._new = []
         return found
 
-    def _learn(self) -> None:
-        first = len(self.pairs)
-        for part, b in zip(self._new, self._b.encode(self._new, num_threads=1) if self._new else ()):
-            a = np.frombuffer(self._a(" " + part), "<u4").tolist()
-            differs = b"".join(map(self._b_bytes.__getitem__, b)) != b" " + part.encode()
-            pairs, groups = ([], []) if differs else self._align(a, b)
-            self.pairs.append(tuple(pairs))
-            self.groups.append(";".join(groups))
-            for column, value in zip(self._sums, (differs, len(a), len(b), len(groups), len(pairs))):
-                column.append(value)
-        self._new = []
-        if self._counts and len(self.pairs) > first:
-            sizes = np.array([len(p) for p in self.pairs[first:]])
-            flat = np.fromiter((pair for pairs in self.pairs[first:] for pair in pairs), np.uint32, sizes.sum())
-            for column, values in zip(self._sums[5:], reversed(self._counts(flat))):
+    def _learn(self, parts: list[str]) -> None:
+        """Aligns new parts, all at once: their bytes lie in a row, and every end of a token ends a link."""
+        a, b = [self._a.encode_ordinary(" " + part) for part in parts], self._b.encode(parts, num_threads=1)
+        spelled = [b" " + part.encode() for part in parts]
+        differs = [b"".join(map(self._b_bytes.__getitem__, ids)) != part for ids, part in zip(b, spelled)]
+        if any(differs):
+            a, b, spelled = [[x if not d else x[:0] for d, x in zip(differs, side)] for side in (a, b, spelled)]
+        a_count, b_count = (np.fromiter(map(len, side), np.int64, len(parts)) for side in (a, b))
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in ((a, a_count), (b, b_count)))
+        a_ends, b_ends = np.cumsum(self._a_sizes[a_ids]), np.cumsum(self._b_sizes[b_ids])
+        part_ends = np.cumsum(np.fromiter(map(len, spelled), np.int64, len(parts)))
+        ends = np.zeros((2, part_ends[-1] + 1), dtype=bool)
+        ends[0, a_ends] = ends[1, b_ends] = True
+        link_ends, group_ends = np.flatnonzero(ends.any(axis=0)), np.flatnonzero(ends.all(axis=0))
+        pairs = a_ids[np.searchsorted(a_ends, link_ends)] << 16 | b_ids[np.searchsorted(b_ends, link_ends)]
+        last_links, last_groups = (np.searchsorted(e, part_ends, side="right") for e in (link_ends, group_ends))
+        first_links, links = np.concatenate(([0], last_links[:-1])), pairs.tolist()
+        self.pairs += [tuple(links[i:j]) for i, j in zip(first_links.tolist(), last_links.tolist())]
+        columns = [np.array(differs, dtype=np.int64), a_count, b_count, np.diff(last_groups, prepend=0), last_links - first_links]
+        if self._counts:
+            for values in reversed(self._counts(pairs.astype(np.uint32))):
                 before = np.concatenate(([0], np.cumsum(values, dtype=np.int64)))
-                ends = np.cumsum(sizes)
-                column.extend((before[ends] - before[ends - sizes]).tolist())
-
-    def _align(self, a: list[int], b: list[int]) -> tuple[list[int], list[str]]:
-        """All pairs whose bytes overlap, and the groups between common ends."""
-        pairs, groups = [], []
-        i = j = first_i = first_j = 0
-        ahead = self._a_sizes[a[0]] - self._b_sizes[b[0]]  # how far the A token ends behind the B token
-        while True:
-            pairs.append(a[i] << 16 | b[j])
-            if ahead < 0:
-                i += 1
-                ahead += self._a_sizes[a[i]]
-            elif ahead > 0:
-                j += 1
-                ahead -= self._b_sizes[b[j]]
-            else:
-                i, j = i + 1, j + 1
-                groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-                if i == len(a):
-                    return pairs, groups
-                first_i, first_j = i, j
-                ahead = self._a_sizes[a[i]] - self._b_sizes[b[j]]
+                columns.append(before[last_links] - before[first_links])
+            # each group holds its A tokens, then its B tokens; the last of either is followed by another sign
+            a_group, b_group = np.searchsorted(group_ends, a_ends), np.searchsorted(group_ends, b_ends)
+            signs = np.concatenate((a_ids | ends[1, a_ends] << np.int64(16), b_ids | (2 | ends[0, b_ends]) << np.int64(16)))
+            order = np.argsort(np.concatenate((2 * a_group, 2 * b_group + 1)), kind="stable")
+            written = list(map(self._written.__getitem__, signs[order].tolist()))
+            cuts = [0, *np.cumsum(a_count + b_count).tolist()]
+            self.groups += ["".join(written[i:j]) for i, j in zip(cuts, cuts[1:])]
+        for column, values in zip(self._sums, columns):
+            column.frombytes(values.astype(np.int64).tobytes())
 
     def sums(self, numbers: list[list[int]]) -> np.ndarray:
         """For each text: A tokens, B tokens, groups, links, links with the best count, and the sum of counts.
@@ -341,7 +346,7 @@ def align_tokenizers(spark: SparkSession, docs: DataFrame, vocabulary: str | Non
             for at in range(0, len(batch), 500):
                 numbers = parts.numbers(batch.column(1)[at:at + 500].to_pylist())
                 sums = parts.sums(numbers)
-                digests = [hashlib.sha256(";".join(map(parts.groups.__getitem__, text)).encode()).hexdigest() if n else ""
+                digests = [hashlib.sha256("".join(map(parts.groups.__getitem__, text))[:-1].encode()).hexdigest() if n else ""
                            for text, n in zip(numbers, sums[0])]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[at:at + 500], *map(pa.array, sums), pa.array(digests, pa.string())],
                                                  ["doc_id", *names, "groups_sha256"])

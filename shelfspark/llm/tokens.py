@@ -32,7 +32,7 @@ def tokenizer_file(folder: str | None = None, name: str = VOCABULARY) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in a byte-level vocabulary.
 
     Visible Latin-1 characters stand for themselves, the other bytes for the
@@ -58,7 +58,7 @@ class _Parts(dict):
         super().__init__()
         self._tokenizer, self._model, self._lead = tokenizer, tokenizer.model, lead
         self._limit, self._firsts = limit, self if firsts is None else firsts
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
         self._word_lead = self._letters[0x20] if lead else ""
         self._bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
 

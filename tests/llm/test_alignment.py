@@ -21,7 +21,7 @@ def plain_alignment(texts):
     a_model = Tokenizer.from_file(tokens.tokenizer_file())
     a_model.encode_special_tokens = True
     b_model = sentencepiece.SentencePieceProcessor(model_file=pieces.model_file())
-    letters = {letter: byte for byte, letter in tokens._byte_letters().items()}
+    letters = {letter: byte for byte, letter in tokens.byte_letters().items()}
     found, documents = [], Counter()
     for text in texts:
         whole = (" " + (text or "")).encode()
