@@ -43,8 +43,11 @@ KINDS = ("assign", "access", "hex", "random")
 
 CHARACTERS_PER_TOKEN = 1.9
 
-# Parts of a run that look random but are no secrets: digests in hex (MD5 and the SHA family) and UUIDs.
+# Parts of a run that look random but are no secrets: digests in hex (MD5 and the SHA family), UUIDs, digests in base64
+# that name their kind, as pages and lock files hold them, and sequences of nucleotides.
 KNOWN = re.compile(
+    r"(?<![A-Za-z0-9])(?:sha(?:1-[A-Za-z0-9+/]{27}=|256-[A-Za-z0-9+/]{43}=|384-[A-Za-z0-9+/]{64}|512-[A-Za-z0-9+/]{86}==)"
+    r"|(?:[ACGTN]{20,}+|[ACGUN]{20,}+|[acgtn]{20,}+|[acgun]{20,}+)(?![A-Za-z0-9]))|"
     r"(?<![A-Za-z0-9])(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})(?![A-Za-z0-9])")
 

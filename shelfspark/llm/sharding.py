@@ -16,6 +16,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shelfspark.session import checkpoint_root
 
@@ -25,11 +26,26 @@ SHARD_BYTES = 128 << 20
 FINER_BITS = 6
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, (StringType, BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        size = sum([_value_bytes(value[field.name], field.dataType) for field in kind], F.lit(0))
+    elif isinstance(kind, MapType):
+        return (_value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+                + _value_bytes(F.map_values(value), ArrayType(kind.valueType)))
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, (StringType, BinaryType, StructType, MapType, ArrayType)):
+        size = F.aggregate(value, F.lit(0).cast("bigint"), lambda total, item: total + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, ArrayType):
+        size = 8 * F.size(value)
+    else:
+        return F.lit(8).cast("bigint")
+    return F.when(value.isNull(), F.lit(0)).otherwise(size).cast("bigint")
+
+
 def row_bytes(df: DataFrame) -> Column:
-    """Bytes of a row's values: the encoded length of texts, eight for other values."""
-    sizes = [F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0)) if kind in ("string", "binary") else F.lit(8)
-             for name, kind in df.dtypes]
-    return sum(sizes, F.lit(0)).cast("bigint")
+    """Bytes of a row's values: the encoded length of texts, eight for other values; nested ones are added up."""
+    return sum([_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in df.schema], F.lit(0)).cast("bigint")
 
 
 def _split(rows: DataFrame, limit: int) -> DataFrame:
@@ -56,7 +72,8 @@ def assign_shards(spark: SparkSession, docs: DataFrame, keys: list[str], limit:
 
     ``shard`` is the text of the hash bits that name the shard, empty if
     everything fits in one.  Bits after a dot come from row numbers and split
-    rows with one key.  Null keys hash like a value of their own.
+    rows with one key.  Null keys hash like a value of their own.  Where a key has
+    the name of an added column, that column gets an underscore at its end.
     """
     checkpoint_root(spark)
     narrow = docs.select(F.struct(*keys).alias("key"), F.xxhash64(*keys).alias("hash"), row_bytes(docs).alias("bytes"))
@@ -73,7 +90,7 @@ def assign_shards(spark: SparkSession, docs: DataFrame, keys: list[str], limit:
     result = done[0]
     for more in done[1:]:
         result = result.unionByName(more)
-    return result.select("key.*", "bytes", "shard")
+    return result.select("key.*", *[F.col(name).alias(name + "_" * (name in keys)) for name in ("bytes", "shard")])
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

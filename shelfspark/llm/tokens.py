@@ -85,7 +85,7 @@ class _Parts(dict):
 
 
 class PartEncoder:
-    """Encodes texts into little-endian unsigned 32-bit ids.
+    """Encodes texts into little-endian unsigned 32-bit ids, those that the library gives for the whole text.
 
     ``known_parts`` bounds the memory: frequent parts come early, so once that
     many are known, further ones are encoded each time.
@@ -94,7 +94,6 @@ class PartEncoder:
     def __init__(self, path: str, known_parts: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True  # their strings are ordinary text here
         self.tokenizer = tokenizer
         self._first = _Parts(tokenizer, "", known_parts // 4)
         self._later = _Parts(tokenizer, " ", known_parts, self._first)

@@ -9,11 +9,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfspark.llm import embeddings, packing, sharding, simhash, token_files, tokens
 
-TEXTS = [None, "", "  ", "one", "a  b \n c\t", "don't <|endoftext|> stop", "Straße, é. 日本 語 ǅ", "w" * 5000,
+TEXTS = [None, "", "  ", "one", "a  b \n c\t", "don't <|endoftext|> stop<|endoftext|>.<|endoftext|>\nx", "Straße, é. 日本 語 ǅ", "w" * 5000,
          "the quick brown fox. Jumps\nover " * 900]
 
 
@@ -33,8 +34,7 @@ def frame(spark, texts):
 
 
 def plain_ids(text):
-    encoder = tokens.part_encoder(tokens.tokenizer_file()).tokenizer
-    return encoder.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(tokens.tokenizer_file()).encode(text or "", add_special_tokens=False).ids
 
 
 def test_parts_give_the_ids_of_whole_texts():
@@ -114,6 +114,18 @@ def test_shards_fit_their_limit_and_split_only_when_needed(spark):
     assert sharding.assign_shards(spark, docs.limit(0), ["doc_id"]).count() == 0
 
 
+def test_nested_values_count_towards_shards(spark):
+    rows = [(i, [0.5] * 100, ["ab", None, "c"], (1, "xyz"), {"k": "vw"}, "x") for i in range(40)] + [(99, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "bytes bigint, v array<double>, t array<string>, s struct<a:int,b:string>, m map<string,string>, shard string")
+    found = sharding.assign_shards(spark, docs, ["bytes", "shard"], limit=2000)
+    assert found.columns == ["bytes", "shard", "bytes_", "shard_"]
+    sizes = defaultdict(int)
+    for r in found.collect():
+        assert r["bytes_"] == (8 if r["bytes"] == 99 else 8 + 800 + 3 + 11 + 3 + 1)
+        sizes[r["shard_"]] += r["bytes_"]
+    assert len(sizes) > 10 and max(sizes.values()) <= 2000
+
+
 def plain_fingerprint(text, size):
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").encode().split()
     shingles = [b" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
