@@ -186,14 +186,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                                              ["id", "features", "toxic"])
 
     rows = (texts.join(sample, "id").select("id", "text", "toxic")
-            .transform(map_batches, run, "id bigint, features binary, toxic int").limit(SAMPLE_ROWS).toArrow())
+            .transform(map_batches, run, "id bigint, features binary, toxic int")
+            .orderBy(F.xxhash64("id"), "features").limit(SAMPLE_ROWS).toArrow())  # repeated documents can be more rows
     rows = rows.sort_by([("id", "ascending"), ("features", "ascending")])
     return fit([np.frombuffer(f, "<u4") for f in rows["features"].to_pylist()], rows["toxic"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, classifier: Classifier, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """All columns of ``docs`` that are named, then ``score`` (0 to 1): ``(doc_id, score)`` for every row."""
+    """``(doc_id, score)`` for every row of ``docs``, the score from 0 to 1.
+
+    Null and empty texts score like a text without telling words.
+    """
     score = text_scores(classifier)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
