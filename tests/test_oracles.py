@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 
 from oracle import SQL_DIR, assert_matches
-from shelfspark.plans import checkin, holdings, holds, new_items, patrons, quality, queues
+from shelfspark.plans import checkin, demand, holdings, holds, new_items, patrons, quality, queues
 from shelfspark.sources import tables
 from shelfspark.streaming import jobs
 
@@ -63,6 +63,9 @@ REPORTS = {
     "trending_titles_stream": partial(jobs.trending_titles_stream, as_of=AS_OF),
     "checkin_errors_stream": partial(jobs.checkin_errors_stream, as_of=AS_OF),
     "trending_titles_weekly_history": holds.trending_titles_weekly_history,
+    "titles_requested_together": demand.titles_requested_together,
+    "title_demand_surges": partial(demand.title_demand_surges, as_of=AS_OF),
+    "order_claims": partial(demand.order_claims, as_of=AS_OF),
     "bound_with_components": None,
 }
 
