@@ -59,3 +59,42 @@ def oversized(fields: Column) -> Column:
     total = (F.lit(25) + F.lit(12) * F.size(fields)
              + F.aggregate(lengths, F.lit(0), lambda acc, x: acc + x) + F.lit(1))
     return (longest > MAX_FIELD_BYTES) | (total > MAX_RECORD_BYTES)
+
+
+def _number(record: Column, start: Column | int, digits: int) -> Column:
+    """``digits`` digits of a binary record from byte ``start`` (from 1) on; null if others stand there."""
+    text = F.substring(record, start, digits).cast("string")
+    return F.when(text.rlike(f"^[0-9]{{{digits}}}$"), text.try_cast("int"))
+
+
+def decode_record(record: Column) -> Column:
+    """Fields of a binary ISO 2709 record that lacks its record terminator.
+
+    Returns ``array<struct<tag, data>>`` in directory order, or null where the leader
+    or the directory does not fit the record's bytes.
+    """
+    size, base, end = F.octet_length(record), _number(record, 13, 5), F.lit(FIELD_TERMINATOR)
+    framed = ((_number(record, 1, 5) == size + 1) & (base >= 25) & (base <= size) & ((base - 25) % 12 == 0)
+              & (F.substring(record, base, 1).cast("string") == end))
+
+    def field(at: Column) -> Column:
+        start, length = _number(record, 32 + 12 * at, 5), _number(record, 28 + 12 * at, 4)
+        body = F.substring(record, base + start + 1, length).cast("string")
+        data = F.substring_index(body, FIELD_TERMINATOR, 1)
+        whole = (length > 0) & (base + start + length <= size) & body.endswith(end) & (F.octet_length(data) == length - 1)
+        return F.struct(F.substring(record, 25 + 12 * at, 3).cast("string").alias("tag"), F.when(whole, data).alias("data"))
+
+    count = ((base - 25) / 12).cast("int")
+    fields = F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1), field)).otherwise(
+        F.array().cast("array<struct<tag:string,data:string>>"))
+    return F.when(framed & ~F.exists(F.when(framed, fields), lambda f: f["data"].isNull()), fields)
+
+
+def subfields(data: Column) -> Column:
+    """``array<struct<indicators, code, value>>`` of a field; one without subfields has its data as the only value."""
+    text, parts = "string", F.split(data, SUBFIELD_DELIMITER, -1)
+    coded = F.transform(F.slice(parts, F.lit(2), F.size(parts)), lambda part: F.struct(
+        F.right(parts[0], F.lit(2)).alias("indicators"), F.substring(part, 1, 1).alias("code"),
+        F.substring(part, 2, 1 << 30).alias("value")))
+    return F.when(F.size(parts) > 1, coded).otherwise(F.array(F.struct(
+        F.lit(None).cast(text).alias("indicators"), F.lit(None).cast(text).alias("code"), data.alias("value"))))

@@ -17,12 +17,12 @@ TABLES = ["record_metadata", "bib_record_property", "item_record", "bib_record_i
           "statistic_group"]
 
 
-def duckdb_rows(folder: str, name: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(folder: str, name: str, sql: str | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-    result = con.execute((SQL_DIR / f"{name}.sql").read_text())
+    result = con.execute(sql or (SQL_DIR / f"{name}.sql").read_text())
     columns = [d[0] for d in result.description]
     return columns, result.fetchall()
 
@@ -45,9 +45,9 @@ def canonical(rows) -> list[tuple]:
     return sorted((tuple(normalise(v) for v in row) for row in rows), key=repr)
 
 
-def assert_matches(df, folder: str, name: str, ordered_by: list[str] | None = None) -> None:
-    """Same columns and the same multiset of rows (and order, when asked)."""
-    columns, expected = duckdb_rows(folder, name)
+def assert_matches(df, folder: str, name: str, sql: str | None = None) -> None:
+    """Same columns and the same multiset of rows as those of ``sql``, by default the statement called ``name``."""
+    columns, expected = duckdb_rows(folder, name, sql)
     assert df.columns == columns, (df.columns, columns)
     actual = [tuple(r) for r in df.collect()]
     assert len(actual) == len(expected), (name, len(actual), len(expected))
