@@ -72,3 +72,12 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for other in frames[1:]:
         result = result.unionByName(other)
     return result
+
+
+def broadcast_if_few(keys: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``keys``, marked to be sent to every task if there are at most ``rows`` of them.
+
+    For narrow rows of a few numbers, so that the limit keeps them within some tens of
+    megabytes.  More rows are joined by a shuffle.
+    """
+    return F.broadcast(keys) if keys.limit(rows + 1).count() <= rows else keys

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import on_or_after_day, resolve_as_of, week_anchored_cutoff
 from shelfspark.functions.text import joined_distinct, record_label
+from shelfspark.operators.relational import broadcast_if_few
 from shelfspark.plans.holds import holds_per_record
+from shelfspark.sinks.tables import staged
 from shelfspark.sources.tables import LibraryTables, library_tables
 
 # Item statuses left out of the item count (they keep their rows and barcodes).
@@ -148,13 +150,13 @@ def _report(tables: LibraryTables, new: DataFrame, run: tuple[str, ...]) -> Data
     # New items are a few percent of all items: the records the report needs
     # (new items and the bibs they link to) are found first from the item and
     # link scans, and every per-record input is reduced to them before its
-    # shuffle.  Adaptive execution broadcasts this small key set.
+    # shuffle.  They are worked out once, and sent to every task if they are few.
     new_ids = new.select(F.col("id").alias("item_record_id")).distinct()
-    needed_bibs = links.join(new_ids, "item_record_id", "left_semi").select("bib_record_id").distinct()
-    needed = new_ids.select(F.col("item_record_id").alias("record_id")).unionByName(
-        needed_bibs.select(F.col("bib_record_id").alias("record_id")))
-    # Holds are counted first: one title may have a tenth of them, and joins see one row for it.
-    hold_counts = holds_per_record(tables).join(needed, "record_id", "left_semi")
+    pairs = staged(links.join(new_ids, "item_record_id", "left_semi"))
+    needed_bibs = broadcast_if_few(pairs.select("bib_record_id").distinct())
+    needed = broadcast_if_few(pairs.select(F.explode(F.array("bib_record_id", "item_record_id")).alias("record_id")).distinct())
+    # Holds are then counted before they are joined: one title may have a tenth of them.
+    hold_counts = holds_per_record(tables.restricted("holds", "record_id", needed))
 
     bibs = (tables.record_metadata.filter(F.col("record_type_code") == "b")
             .select(F.col("id").alias("bib_record_id"), "record_num")
@@ -163,7 +165,7 @@ def _report(tables: LibraryTables, new: DataFrame, run: tuple[str, ...]) -> Data
     numbers = call_numbers(tables, new.select("id").distinct()).drop("entries")
     item_holds = hold_counts.withColumnRenamed("record_id", "item_record_id")
 
-    tuples = (items.join(links, "item_record_id")
+    tuples = (items.join(pairs, "item_record_id")
               .join(numbers, "item_record_id")
               .join(item_holds, "item_record_id", "left"))
     grouped = tuples.groupBy(*run, "bib_record_id", "location_code", "call_number").agg(
