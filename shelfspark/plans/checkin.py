@@ -7,8 +7,8 @@ to correct the record.  Messages whose time cannot be read are set aside
 as rejects instead of failing the job.
 
 Scale notes: staff logins and statistic groups are small, fixed-size
-tables and are broadcast after a size check, so the login that sends a
-third of all messages causes no skewed shuffle.  Holds are reduced to the
+tables, which adaptive execution broadcasts, so the login that sends a
+third of all messages causes no skewed join.  Holds are reduced to the
 stuck items before they are de-duplicated.
 """
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import day_start, resolve_as_of
 from shelfspark.plans.holds import bib_counts
+from shelfspark.sinks.tables import staged
 from shelfspark.sources.tables import library_tables
 
 
@@ -90,7 +91,7 @@ def hold_demand_forecast(spark: SparkSession, source, as_of=None, lags: int = 4,
     end = resolve_as_of(as_of).date()
     weeks = 1 + training_weeks + lags
     counts = weekly_counts(spark, source, end, weeks).drop("w0")
-    counts = counts.filter(sum((F.col(f"w{w}") for w in range(2, weeks + 2)), F.col("w1")) > 0).cache()
+    counts = staged(counts.filter(sum((F.col(f"w{w}") for w in range(2, weeks + 2)), F.col("w1")) > 0))
     coefficients = fit_autoregression(counts, range(2, 2 + training_weeks), lags)
     validation = candidates(1, lags, coefficients)
     errors = counts.agg(*[F.avg(F.abs(expr - F.col("w1"))).alias(name)
