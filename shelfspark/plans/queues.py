@@ -49,24 +49,22 @@ def hold_queue_positions(spark: SparkSession, source) -> DataFrame:
                     F.coalesce("copies", F.lit(0)).alias("copies")))
 
 
-def hold_pull_list(spark: SparkSession, source) -> DataFrame:
-    """Available copies to fetch from the shelf, each with the longest-waiting hold it can fill.
-
-    A hold on one copy comes first for that copy.  The other copies of a title,
-    by item id, go to the holds on the title.  A copy linked to several titles
-    belongs to the smallest.
-    """
-    tables = library_tables(spark, source)
+def available_copies(tables: LibraryTables) -> DataFrame:
+    """``(item_record_id, barcode, location_code)`` of the copies on the shelf."""
     on_loan = tables.checkouts.select(F.col("item_record_id").alias("id"))
-    copies = (tables.item_record.filter(F.col("item_status_code") == AVAILABLE_STATUS).join(on_loan, "id", "left_anti")
-              .select(F.col("id").alias("item_record_id"), "barcode", "location_code")
-              .join(item_first_bib(tables), "item_record_id", "left"))
+    return (tables.item_record.filter(F.col("item_status_code") == AVAILABLE_STATUS).join(on_loan, "id", "left_anti")
+            .select(F.col("id").alias("item_record_id"), "barcode", "location_code"))
+
+
+def copies_given_out(tables: LibraryTables) -> DataFrame:
+    """Each copy on the pull list with its title's ``item_bib_id``, and the id, place and record of its hold."""
+    copies = available_copies(tables).join(item_first_bib(tables), "item_record_id", "left")
     holds = waiting_holds(tables).filter(~F.col("is_frozen"))
 
     served_first = (holds.groupBy(F.col("record_id").alias("item_record_id"))
                     .agg(F.min(F.struct(*SERVED_BY, "pickup_location_code")).alias("hold")))
-    asked_for = copies.join(served_first, "item_record_id").select(*copies.columns, "hold.hold_id",
-                                                                   "hold.pickup_location_code")
+    asked_for = copies.join(served_first, "item_record_id").select(
+        *copies.columns, "hold.hold_id", "hold.pickup_location_code", F.col("item_record_id").alias("record_id"))
 
     free = copies.join(served_first, "item_record_id", "left_anti").filter(F.col("item_bib_id").isNotNull())
     on_titles = (holds.select(F.col("record_id").alias("item_bib_id"), *SERVED_BY, "pickup_location_code")
@@ -74,10 +72,20 @@ def hold_pull_list(spark: SparkSession, source) -> DataFrame:
     wanted = free.join(on_titles.select("item_bib_id"), "item_bib_id", "left_semi")
     any_copy = (numbered_in_groups(wanted, "item_bib_id", ["item_record_id"]).drop("size")
                 .join(numbered_in_groups(on_titles, "item_bib_id", SERVED_BY).drop("size"), ["item_bib_id", "number"])
-                .select(*asked_for.columns))
+                .withColumn("record_id", F.col("item_bib_id")).select(*asked_for.columns))
+    return asked_for.unionByName(any_copy)
 
+
+def hold_pull_list(spark: SparkSession, source) -> DataFrame:
+    """Available copies to fetch from the shelf, each with the longest-waiting hold it can fill.
+
+    A hold on one copy comes first for that copy.  The other copies of a title,
+    by item id, go to the holds on the title.  A copy linked to several titles
+    belongs to the smallest.
+    """
+    tables = library_tables(spark, source)
     titles = tables.bib_record_property.select(F.col("bib_record_id").alias("item_bib_id"), "best_title")
-    return (asked_for.unionByName(any_copy).join(titles, "item_bib_id", "left")
+    return (copies_given_out(tables).join(titles, "item_bib_id", "left")
             .select("item_record_id", "barcode", "location_code", F.col("best_title").alias("title"), "hold_id",
                     "pickup_location_code"))
 
