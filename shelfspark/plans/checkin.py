@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import resolve_as_of, utc_text
@@ -179,6 +179,47 @@ def unknown_transit_logins(spark: SparkSession, source) -> DataFrame:
                     F.coalesce("case_only", F.lit(False)).alias("case_only")))
 
 
+def without_letters(text: Column, most: int) -> Column:
+    """``text`` and all that is left of it after deleting up to ``most`` characters."""
+    def one_less(t: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1)))
+        return F.transform(places, lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t))))
+
+    found = F.array(text)
+    for _ in range(most):
+        found = F.array_distinct(F.concat(found, F.flatten(F.transform(found, one_less))))
+    return found
+
+
+def nearest_logins(unknown: DataFrame, known: DataFrame, most_edits: int = 2) -> DataFrame:
+    """``(origin_loc, suggested_login, edits, equally_near)``: the nearest ``known(name)`` for ``unknown(origin_loc)``.
+
+    Upper and lower case are alike.  Texts within ``most_edits`` insertions,
+    deletions or replacements are equal once each loses as many characters, so
+    they meet in a plain join.  Of several nearest logins the first by name is
+    given, with the number of others.
+    """
+    longest = known.select((F.max(F.length("name")) + most_edits).alias("longest"))
+    near_enough = unknown.join(F.broadcast(longest), F.length("origin_loc") <= F.col("longest")).drop("longest")
+    pairs = (near_enough.select("origin_loc", F.explode(without_letters(F.lower("origin_loc"), most_edits)).alias("rest"))
+             .join(known.select("name", F.explode(without_letters(F.lower("name"), most_edits)).alias("rest")), "rest")
+             .select("origin_loc", "name").distinct()
+             .withColumn("edits", F.levenshtein(F.lower("origin_loc"), F.lower("name"), most_edits))
+             .filter(F.col("edits") >= 0))
+    per_distance = pairs.groupBy("origin_loc", "edits").agg(F.min("name").alias("name"), F.count(F.lit(1)).alias("n"))
+    return (per_distance.groupBy("origin_loc").agg(F.min(F.struct("edits", "name", "n")).alias("best"))
+            .select("origin_loc", F.col("best.name").alias("suggested_login"), "best.edits",
+                    (F.col("best.n") - 1).alias("equally_near")))
+
+
+def login_suggestions(spark: SparkSession, source, most_edits: int = 2) -> DataFrame:
+    """For each unknown sending login, the staff login that was probably meant; null if none is near."""
+    tables = library_tables(spark, source)
+    unknown = unknown_transit_logins(spark, tables).select("origin_loc", "messages", "items")
+    nearest = nearest_logins(unknown.select("origin_loc"), tables.iii_user.select("name").distinct(), most_edits)
+    return unknown.join(nearest, "origin_loc", "left")
+
+
 def transit_errors_by_route(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Detected check-in errors per sending login and destination."""
     tables = library_tables(spark, source)

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from shelfspark.session import use_utc
 from shelfspark.sources.schema import TABLE_NAMES, TABLE_SCHEMAS, matches
@@ -113,12 +114,22 @@ def library_tables(spark: SparkSession, source) -> LibraryTables:
     raise TypeError(f"unsupported table source: {source!r}")
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A 128-bit digest of all columns, so that counting repeated rows need not shuffle whole rows."""
+    nested = {f.name for f in df.schema.fields if isinstance(f.dataType, (ArrayType, StructType))}
+    values = [F.to_json(F.struct(name), {"ignoreNullFields": "false"}) if name in nested else F.col(name)
+              for name in sorted(df.columns)]
+    # The hash passes over nulls, so which values are null is hashed too.
+    nulls = F.concat(*[F.when(F.col(name).isNull(), "0").otherwise("1") for name in df.columns])
+    return F.struct(F.xxhash64(nulls, *values).alias("one"), F.xxhash64(F.lit("other"), *values, nulls).alias("other"))
+
+
 def table_load_report(spark: SparkSession, source) -> DataFrame:
     """Per table: schema check and counts of rows, null keys, repeated rows and keys.
 
-    One pass per table: rows are grouped on all their columns (nested ones
-    included), which gives the distinct-row count; key statistics follow
-    from the grouped rows.  A table whose schema differs is not coerced and
+    One pass per table: rows are grouped by key and a digest of all their
+    columns (nested ones included), which gives the distinct-row count; key
+    statistics follow from the grouped rows.  A table whose schema differs is not coerced and
     gets null counts.
     """
     tables = library_tables(spark, source)
@@ -132,7 +143,7 @@ def table_load_report(spark: SparkSession, source) -> DataFrame:
                 "repeated_rows bigint, repeated_keys bigint"))
             continue
         key = df.columns[0]
-        grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        grouped = df.groupBy(key, row_digest(df).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
         report = grouped.agg(
             F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
             F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("null_keys"),

@@ -41,6 +41,7 @@ REPORTS = {
     "checkin_errors": partial(checkin.checkin_errors, as_of=AS_OF),
     "checkin_error_rejects": checkin.checkin_error_rejects,
     "unknown_transit_logins": checkin.unknown_transit_logins,
+    "login_suggestions": checkin.login_suggestions,
     "transit_errors_by_route": partial(checkin.transit_errors_by_route, as_of=AS_OF),
     "single_volume_bibs": holdings.single_volume_bibs,
     "vendor_scope_bibs": holdings.vendor_scope_bibs,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrameReader
 
 from shelfspark.plans import holds, new_items
+from shelfspark.sources import tables
 from shelfspark.sources.tables import jdbc_tables, parquet_tables
 
 
@@ -30,3 +31,11 @@ def test_weekly_report_does_not_shuffle_all_holds(spark, sf0001):
     scans = [i for i, line in enumerate(plan.splitlines()) if "pickup_location_code" in line and "Relation" in line]
     above = ["\n".join(plan.splitlines()[i - 4:i]) for i in scans]
     assert scans and all("Join LeftSemi" in lines and "strategy=broadcast" in lines for lines in above)
+
+
+def test_rows_that_differ_in_nulls_only_are_no_repeats(spark):
+    # made-up rows
+    rows = [("a", None, ["x", None]), (None, "a", ["x", None]), ("a", None, [None, "x"]), ("a", None, None),
+            ("a", "", []), ("a", None, ["x", None])]
+    df = spark.createDataFrame(rows, "one string, two string, more array<string>")
+    assert df.select(tables.row_digest(df)).distinct().count() == 5
