@@ -15,19 +15,23 @@ uses the RocksDB state store, which keeps that state on disk.
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
 from shelfspark.functions.dates import resolve_as_of, utc_date
+from shelfspark.functions.transit import message_time, time_text
 from shelfspark.operators.relational import top_k
 from shelfspark.plans import checkin
 from shelfspark.plans.holds import bib_counts, titled_bibs, trending_window
 from shelfspark.session import is_file, work_dir
 from shelfspark.sinks.tables import overwrite_partitions, read_table
 from shelfspark.sources.schema import TABLE_SCHEMAS
-from shelfspark.sources.tables import library_tables
+from shelfspark.sources.tables import LibraryTables, library_tables
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -207,19 +211,8 @@ def patron_hold_sessions(spark: SparkSession, source: str, output: str | None =
     return sessions.join(latest, ["patron_record_id", "batch_id"], "left_semi").drop("batch_id")
 
 
-def checkin_errors_stream(spark: SparkSession, source: str, as_of=None, output: str | None = None,
-                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Failed check-ins detected as item messages stream in.
-
-    Each batch of in-transit messages is parsed and joined with the current
-    items, checkouts, staff logins, statistic groups and holds; detections
-    and unreadable messages are written to the batch's own partition of the
-    detections and rejects tables, so a replayed batch replaces its output.
-    """
-    as_of = resolve_as_of(as_of)
-    tables = library_tables(spark, source)
-    base = output or work_dir(spark, source, f"checkin_errors_stream/{as_of:%Y%m%dT%H%M%S}")
-
+def _record_errors(tables: LibraryTables, as_of: dt.datetime, base: str):
+    """Writes a batch's detections and unreadable messages to its own partition of the two tables under ``base``."""
     def detect(batch: DataFrame, batch_id: int) -> None:
         parsed = checkin.parse_messages(batch).cache()
         rows = checkin.detections(tables, as_of, parsed)
@@ -231,17 +224,112 @@ def checkin_errors_stream(spark: SparkSession, source: str, as_of=None, output:
                            F.col("content").alias("message")))
         overwrite_partitions(rejects, f"{base}/rejects", ["batch_id"])
         parsed.unpersist()
+    return detect
 
-    messages = (read_stream(spark, source, "varfield", max_files_per_trigger)
-                .filter((F.col("varfield_type_code") == "m") & F.col("content").contains(checkin.TRANSIT_MARKER))
-                .select("varfield_id", "record_id", "content"))
-    _run(messages.writeStream.foreachBatch(detect), f"{base}/checkpoint", trigger)
+
+def _recorded_errors(tables: LibraryTables, as_of: dt.datetime, base: str) -> DataFrame:
+    """All detections under ``base``."""
     rows = checkin.detections(tables, as_of)
-    schema = rows.select("message_time", "varfield_id", "hold_id", *checkin.error_columns(rows)).schema
-    found = _result(spark, f"{base}/detections", schema)
+    schema = rows.select(F.lit(0).cast("bigint").alias("batch_id"), "message_time", "varfield_id", "hold_id",
+                         *checkin.error_columns(rows)).schema
+    return _result(tables.spark, f"{base}/detections", schema)
+
+
+def _in_report_order(found: DataFrame) -> DataFrame:
     return found.orderBy("message_time", "varfield_id", "hold_id").select(*checkin.ERROR_COLUMNS)
 
 
+def _is_transit_message():
+    return (F.col("varfield_type_code") == "m") & F.col("content").contains(checkin.TRANSIT_MARKER)
+
+
+def checkin_errors_stream(spark: SparkSession, source: str, as_of=None, output: str | None = None,
+                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Failed check-ins detected as item messages stream in.
+
+    Each batch of in-transit messages is parsed and joined with the current
+    items, checkouts, staff logins, statistic groups and holds; detections
+    and unreadable messages are written to the batch's own partition of the
+    detections and rejects tables, so a replayed batch replaces its output.
+    """
+    as_of = resolve_as_of(as_of)
+    tables = library_tables(spark, source)
+    base = output or work_dir(spark, source, f"checkin_errors_stream/{as_of:%Y%m%dT%H%M%S}")
+    messages = (read_stream(spark, source, "varfield", max_files_per_trigger).filter(_is_transit_message())
+                .select("varfield_id", "record_id", "content"))
+    _run(messages.writeStream.foreachBatch(_record_errors(tables, as_of, base)), f"{base}/checkpoint", trigger)
+    return _in_report_order(_recorded_errors(tables, as_of, base))
+
+
+class GracePeriod(StatefulProcessor):
+    """Holds each young message back until a check-in has had time to follow it.
+
+    Keys are messages; one that arrives again while it waits is passed on once.
+    """
+
+    def __init__(self, seconds: int):
+        self.seconds = seconds
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getValueState("waiting", "record_id bigint, content string")
+
+    def handleInputRows(self, key, rows, timerValues):
+        for batch in rows:
+            if len(batch) and not self.waiting.exists():
+                first = batch.iloc[0]
+                self.waiting.update((int(first["record_id"]), first["content"]))
+                # One more millisecond: the grace period must be over, not just reached.
+                self.handle.registerTimer(int(first["message_time"].timestamp() * 1000) + self.seconds * 1000 + 1)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        record_id, content = self.waiting.get()
+        self.waiting.clear()
+        yield pd.DataFrame({"varfield_id": [key[0]], "record_id": [record_id], "content": [content]})
+
+    def close(self) -> None:
+        pass
+
+
+# Timers follow a watermark this far behind the arrival of messages, so that
+# messages which arrive in the same second are never taken for late ones.
+ARRIVAL_LAG = "1 second"
+
+
+def checkin_errors_after_grace(spark: SparkSession, source: str, as_of=None, output: str | None = None,
+                               trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Failed check-ins, each judged once its message is old enough, however soon the message arrived.
+
+    A message younger than the grace period waits in stream state until a
+    timer ends the period; only then is its item looked up, so an item checked
+    in meanwhile is not reported.  Older messages are judged at once, without
+    state.  The clock is the time at which message files were written, or
+    ``as_of`` if given: then younger messages keep waiting.  A message that
+    arrives repeatedly is reported once, as it was first judged.
+    """
+    use_rocksdb_state(spark)
+    tables = library_tables(spark, source)
+    clock = F.lit(resolve_as_of(as_of)) if as_of else F.col("_metadata.file_modification_time")
+    latest = resolve_as_of(as_of or "9999-01-01")  # the stream itself applies the grace period
+    base = output or work_dir(spark, source, f"checkin_errors_after_grace/{latest:%Y%m%dT%H%M%S}")
+    messages = (read_stream(spark, source, "varfield", max_files_per_trigger).withColumn("arrived", clock)
+                .filter(_is_transit_message()).select("varfield_id", "record_id", "content", "arrived")
+                .withColumn("message_time", message_time(time_text(F.col("content"))))
+                .withWatermark("arrived", ARRIVAL_LAG))
+    due = F.col("message_time") + F.make_dt_interval(secs=F.lit(checkin.GRACE_SECONDS))
+    young = F.coalesce(due >= F.col("arrived"), F.lit(False))
+    columns = ["varfield_id", "record_id", "content"]
+    waited = messages.filter(young).groupBy("varfield_id").transformWithStateInPandas(
+        GracePeriod(checkin.GRACE_SECONDS), "varfield_id bigint, record_id bigint, content string", "Append", "EventTime")
+    judged = messages.filter(~young).select(*columns).unionByName(waited)
+    _run(judged.writeStream.foreachBatch(_record_errors(tables, latest, base)), f"{base}/checkpoint", trigger)
+    found = _recorded_errors(tables, latest, base)
+    first = found.groupBy("varfield_id").agg(F.min("batch_id").alias("batch_id"))
+    return _in_report_order(found.join(first, ["varfield_id", "batch_id"], "left_semi")
+                            .dropDuplicates(["varfield_id", "hold_id"]))
+
+
 def _result(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     stored = read_table(spark, path, schema)
     return stored if stored is not None else spark.createDataFrame([], schema)
