@@ -93,9 +93,9 @@ def fit_coder(units: np.ndarray, rows: int, min_cosine: float, recall: float, se
     return coder._replace(tables=np.array(tables, dtype=np.uint64))
 
 
-def _vectors(column: pa.Array, width: int | None = None) -> np.ndarray:
-    """Unit vectors in double precision from binary rows."""
-    values = np.frombuffer(b"".join(column.to_pylist()), "<f8").reshape(len(column), -1)
+def _vectors(column: pa.Array, number: str) -> np.ndarray:
+    """Unit vectors in double precision from binary rows of ``number``, the format of one component."""
+    values = np.frombuffer(b"".join(column.to_pylist()), number).reshape(len(column), -1).astype("<f8")
     largest = np.abs(values).max(axis=1, keepdims=True)
     values = values / largest  # keeps squares within range
     return values / np.linalg.norm(values, axis=1, keepdims=True)
@@ -109,8 +109,11 @@ def _usable(value: list | None) -> np.ndarray | None:
     return vector if np.isfinite(vector).all() and vector.any() else None
 
 
-def _mark(rows: DataFrame) -> DataFrame:
-    """``(vec_id, label, vector, key)``: equal vectors of one label share a 16-byte key; others have none."""
+def _mark(rows: DataFrame, number: str) -> DataFrame:
+    """``(vec_id, label, vector, key)``: equal vectors of one label share a 16-byte key; others have none.
+
+    Vectors are kept as binary rows of ``number``, as precise as they came.
+    """
     out = pa.schema([("vec_id", pa.int64()), ("label", pa.string()), ("vector", pa.binary()), ("key", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +121,7 @@ def _mark(rows: DataFrame) -> DataFrame:
             vectors, keys = [], []
             for label, value in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 vector = None if label is None else _usable(value)
-                vectors.append(None if vector is None else vector.tobytes())
+                vectors.append(None if vector is None else vector.astype(number).tobytes())
                 # the length keeps vectors of different sizes apart: they have no angle
                 keys.append(None if vector is None else hashlib.blake2b(
                     vectors[-1], digest_size=16, person=hashlib.blake2b(label.encode(), digest_size=16).digest()).digest())
@@ -128,16 +131,16 @@ def _mark(rows: DataFrame) -> DataFrame:
     return rows.transform(map_batches, run, "vec_id bigint, label string, vector binary, key binary")
 
 
-def _links(table: pa.Table, coder: Coder, min_cosine: float) -> pa.Table:
+def _links(table: pa.Table, coder: Coder, number: str, min_cosine: float) -> pa.Table:
     """Links found in one bucket, or between two of its blocks, and in no table before.
 
     Returns for each linked row its key, how many vectors it links to, and a
     link of the spanning forest.
     """
-    units = _vectors(table["vector"])
+    units = _vectors(table["vector"], number)
     codes = coder.codes(units)
     copies, firsts = table["copies"].to_numpy(), table["first"].to_numpy()
-    block, number = table["block"].to_numpy(), table["table_number"][0].as_py()
+    block, place = table["block"].to_numpy(), table["table_number"][0].as_py()
     low, high = table["low"][0].as_py(), table["high"][0].as_py()
     one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
     found, forest = np.zeros(len(units), dtype=np.int64), Forest(len(units))
@@ -148,7 +151,7 @@ def _links(table: pa.Table, coder: Coder, min_cosine: float) -> pa.Table:
         if low == high:
             a, b = a[a < b], b[a < b]
         differing = codes[a] ^ codes[b]
-        for earlier in coder.tables[:number]:
+        for earlier in coder.tables[:place]:
             new = differing & earlier != 0
             a, b, differing = a[new], b[new], differing[new]
         found += np.bincount(a, copies[b], len(units)).astype(np.int64)
@@ -170,13 +173,16 @@ def near_vectors(spark: SparkSession, rows: DataFrame, min_cosine: float = MIN_C
     """
     checkpoint_root(spark)
     named = F.when(F.col(id_col).isNotNull(), F.col(label_col).cast("string"))
+    single = rows.select(vector_col).dtypes[0][1] == "array<float>"
+    number = "<f4" if single else "<f8"
+    vector = F.col(vector_col) if single else F.col(vector_col).cast("array<double>")
     marked = _mark(rows.select(F.col(id_col).cast("bigint").alias("vec_id"), named.alias("label"),
-                               F.col(vector_col).cast("array<double>").alias("vector"))).checkpoint()
+                               vector.alias("vector")), number).checkpoint()
     distinct = (marked.filter("key is not null").groupBy("key")
                 .agg(F.first("vector").alias("vector"), F.min("vec_id").alias("first"),
                      F.count(F.lit(1)).alias("copies"), F.first("label").alias("label")).checkpoint())
     groups = [r[0] for r in distinct.select(F.octet_length("vector").alias("size")).distinct().collect()]
-    found = [_search(spark, distinct.filter(F.octet_length("vector") == size), min_cosine, recall) for size in groups]
+    found = [_search(spark, distinct.filter(F.octet_length("vector") == size), number, min_cosine, recall) for size in groups]
     if not found:
         return marked.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"),
                              F.lit(True).alias("kept"))
@@ -196,7 +202,7 @@ def near_vectors(spark: SparkSession, rows: DataFrame, min_cosine: float = MIN_C
                     component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")))
 
 
-def _search(spark: SparkSession, distinct: DataFrame, min_cosine: float, recall: float) -> DataFrame:
+def _search(spark: SparkSession, distinct: DataFrame, number: str, min_cosine: float, recall: float) -> DataFrame:
     """Links between distinct vectors of one length."""
     n = distinct.count()
     share = min(1.0, 1.2 * FIT_VECTORS / n)
@@ -204,12 +210,12 @@ def _search(spark: SparkSession, distinct: DataFrame, min_cosine: float, recall:
     sample = drawn.select("key", "vector").limit(FIT_VECTORS).toArrow().sort_by([("key", "ascending")])
     if not len(sample):
         sample = distinct.select("key", "vector").limit(FIT_VECTORS).toArrow()
-    coder = fit_coder(_vectors(sample["vector"]), n, min_cosine, recall)
+    coder = fit_coder(_vectors(sample["vector"], number), n, min_cosine, recall)
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                codes = coder.codes(_vectors(batch.column(1)))
+                codes = coder.codes(_vectors(batch.column(1), number))
                 buckets = (codes[:, None] & coder.tables[None, :]).view(np.int64)
                 offsets = np.arange(0, buckets.size + 1, len(coder.tables), dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -217,8 +223,9 @@ def _search(spark: SparkSession, distinct: DataFrame, min_cosine: float, recall:
                     [*batch.schema.names, "buckets"])
 
     columns = "key binary, vector binary, first bigint, copies bigint, label string"
+    # Codes are worked out again for each use: that costs less than writing every vector once more.
     coded = distinct.select("key", "vector", "first", "copies", "label").transform(
-        map_batches, tables, columns + ", buckets array<bigint>").checkpoint()
+        map_batches, tables, columns + ", buckets array<bigint>")
     bucket = ["label", "table_number", "bucket"]
     large = (coded.select("label", F.posexplode("buckets").alias("table_number", "bucket")).groupBy(*bucket)
              .agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > BLOCK_ROWS)
@@ -230,7 +237,7 @@ def _search(spark: SparkSession, distinct: DataFrame, min_cosine: float, recall:
     dealt = dealt.select(*bucket, "key", "vector", "first", "copies", "block",
                          F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
     return dealt.groupBy(*bucket, "low", "high").applyInArrow(
-        lambda table: _links(table, coder, min_cosine), "key binary, links bigint, a bigint, b bigint")
+        lambda table: _links(table, coder, number, min_cosine), "key binary, links bigint, a bigint, b bigint")
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:

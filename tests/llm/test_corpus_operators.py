@@ -171,7 +171,8 @@ def test_one_row_of_each_group_is_left(spark):
     assert simhash.near_duplicates(spark, docs).count() == len(rows)
 
 
-def test_embeddings_link_as_brute_force_does(spark, monkeypatch):
+@pytest.mark.parametrize("number", ["double", "float"])
+def test_embeddings_link_as_brute_force_does(spark, monkeypatch, number):
     monkeypatch.setattr(embeddings, "BLOCK_ROWS", 20)  # so that buckets are cut into blocks
     rng = np.random.default_rng(6)
     base = rng.normal(size=(150, 16))
@@ -180,7 +181,7 @@ def test_embeddings_link_as_brute_force_does(spark, monkeypatch):
     odd = [(900, None, 0), (901, [0.0] * 16, 0), (902, [float("nan")] * 16, 0), (903, [None] * 16, 0),
            (904, rows[0][1], None), (None, rows[0][1], 0), (905, [1.0, 2.0], 0), (906, [2.0, 4.0], 0)]
     found = {r["vec_id"]: r for r in embeddings.near_vectors(spark, spark.createDataFrame(
-        rows + odd, "vec_id bigint, embedding array<double>, label int")).collect()}
+        rows + odd, f"vec_id bigint, embedding array<{number}>, label int")).collect()}
     assert len(found) == len(rows) + len(odd)
     units = np.stack(vectors) / np.linalg.norm(vectors, axis=1)[:, None]
     labels = np.array([r[2] for r in rows])
