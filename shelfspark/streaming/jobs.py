@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
@@ -175,40 +175,70 @@ SESSION_GAP = "30 minutes"
 
 
 def hold_sessions(holds: DataFrame) -> DataFrame:
-    """The sessions of each patron in ``holds``; repeated ids are one hold."""
-    return (holds.dropDuplicates(["id"])
+    """The sessions of each patron in ``holds``, with the last batch that brought one of their holds.
+
+    Repeated ids are one hold.
+    """
+    latest = F.max(F.struct("batch_id", "patron_record_id", "record_id", "placed_gmt")).alias("hold")
+    return (holds.groupBy("id").agg(latest).select("id", "hold.*")
             .groupBy("patron_record_id", F.session_window("placed_gmt", SESSION_GAP).alias("session"))
             .agg(F.min("placed_gmt").alias("session_start"), F.max("placed_gmt").alias("session_end"),
-                 F.count(F.lit(1)).alias("holds"), F.size(F.collect_set("record_id")).cast("bigint").alias("records"))
+                 F.count(F.lit(1)).alias("holds"), F.size(F.collect_set("record_id")).cast("bigint").alias("records"),
+                 F.max("batch_id").alias("batch_id"))
             .drop("session"))
 
 
+def _newest_sessions(sessions: DataFrame) -> DataFrame:
+    """Of each patron's stored sessions that overlap, the newest, which has grown around the others."""
+    in_order = Window.partitionBy("patron_record_id").orderBy("session_start", "session_end")
+    before = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("session_start") > before, F.lit(True)).cast("int")
+    newest = F.max(F.struct("batch_id", "session_start", "session_end", "holds", "records")).alias("newest")
+    return (sessions.withColumn("apart", apart).withColumn("place", F.sum("apart").over(in_order))
+            .groupBy("patron_record_id", "place").agg(newest).select("patron_record_id", "newest.*").drop("batch_id"))
+
+
 def patron_hold_sessions(spark: SparkSession, source: str, output: str | None = None,
                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each patron's hold sessions (gaps over 30 minutes split them), from a stream.
 
-    A batch adds its holds to a table and writes the sessions of its own
-    patrons anew, from all their holds, so a late hold extends or merges the
-    sessions it falls between.  A patron's latest batch counts.  Both tables
-    are partitioned by batch, so a replayed batch replaces what it wrote.
+    A batch adds its holds to a table and writes anew the sessions that they
+    fall into, so a late hold extends or merges the sessions around it.  Only
+    stored holds of the batch's days and the days beside them are read, and
+    more only for a session that goes on for longer.  Both tables are
+    partitioned by batch, so a replayed batch replaces what it wrote.
     """
     base = output or work_dir(spark, source, "patron_hold_sessions")
-    stored = "id bigint, patron_record_id bigint, record_id bigint, placed_gmt timestamp, batch_id bigint"
+    stored = ("id bigint, patron_record_id bigint, record_id bigint, placed_gmt timestamp, batch_id bigint, "
+              "placed_date date")
+    gap = F.expr(f"interval {SESSION_GAP}")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select("id", "patron_record_id", "record_id", "placed_gmt", F.lit(batch_id).alias("batch_id"))
-        overwrite_partitions(arrived, f"{base}/holds", ["batch_id"])
+        arrived = batch.select("id", "patron_record_id", "record_id", "placed_gmt", F.lit(batch_id).alias("batch_id"),
+                               utc_date(F.col("placed_gmt")).alias("placed_date"))
+        overwrite_partitions(arrived, f"{base}/holds", ["batch_id", "placed_date"])
         holds = _result(spark, f"{base}/holds", stored)
-        patrons = holds.filter(F.col("batch_id") == batch_id).select("patron_record_id").distinct()
-        sessions = hold_sessions(holds.join(patrons, "patron_record_id", "left_semi"))
-        overwrite_partitions(sessions.withColumn("batch_id", F.lit(batch_id)), f"{base}/sessions", ["batch_id"])
+        fresh = holds.filter(F.col("batch_id") == batch_id)
+        patrons = fresh.select("patron_record_id").distinct()
+        days: set[dt.date] = set()
+        more = {r[0] + dt.timedelta(n) for r in fresh.select("placed_date").distinct().collect() if r[0] for n in (-1, 0, 1)}
+        sessions = None
+        while more or sessions is None:
+            days |= more
+            if sessions is not None:
+                sessions.unpersist()
+            sessions = (hold_sessions(holds.filter(F.col("placed_date").isin(days)).join(patrons, "patron_record_id", "left_semi"))
+                        .filter(F.col("batch_id") == batch_id).persist())
+            reached = sessions.select(F.explode(F.array(utc_date(F.col("session_start") - gap),
+                                                        utc_date(F.col("session_end") + gap)))).distinct()
+            more = {r[0] for r in reached.collect()} - days
+        overwrite_partitions(sessions, f"{base}/sessions", ["batch_id"])
+        sessions.unpersist()
 
     holds = read_stream(spark, source, "holds", max_files_per_trigger)
     _run(holds.writeStream.foreachBatch(update), f"{base}/checkpoint", trigger)
-    sessions = _result(spark, f"{base}/sessions", "patron_record_id bigint, session_start timestamp, "
-                                                  "session_end timestamp, holds bigint, records bigint, batch_id bigint")
-    latest = sessions.groupBy("patron_record_id").agg(F.max("batch_id").alias("batch_id"))
-    return sessions.join(latest, ["patron_record_id", "batch_id"], "left_semi").drop("batch_id")
+    return _newest_sessions(_result(spark, f"{base}/sessions", "patron_record_id bigint, session_start timestamp, "
+                                    "session_end timestamp, holds bigint, records bigint, batch_id bigint"))
 
 
 def _record_errors(tables: LibraryTables, as_of: dt.datetime, base: str):
