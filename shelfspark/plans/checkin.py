@@ -199,9 +199,9 @@ def nearest_logins(unknown: DataFrame, known: DataFrame, most_edits: int = 2) ->
     they meet in a plain join.  Of several nearest logins the first by name is
     given, with the number of others.
     """
-    longest = known.select((F.max(F.length("name")) + most_edits).alias("longest"))
-    near_enough = unknown.join(F.broadcast(longest), F.length("origin_loc") <= F.col("longest")).drop("longest")
-    pairs = (near_enough.select("origin_loc", F.explode(without_letters(F.lower("origin_loc"), most_edits)).alias("rest"))
+    longest = known.select(F.max(F.length("name")) + most_edits).scalar()
+    pairs = (unknown.filter(F.length("origin_loc") <= longest)
+             .select("origin_loc", F.explode(without_letters(F.lower("origin_loc"), most_edits)).alias("rest"))
              .join(known.select("name", F.explode(without_letters(F.lower("name"), most_edits)).alias("rest")), "rest")
              .select("origin_loc", "name").distinct()
              .withColumn("edits", F.levenshtein(F.lower("origin_loc"), F.lower("name"), most_edits))

@@ -227,8 +227,8 @@ def patron_hold_sessions(spark: SparkSession, source: str, output: str | None =
             days |= more
             if sessions is not None:
                 sessions.unpersist()
-            sessions = (hold_sessions(holds.filter(F.col("placed_date").isin(days)).join(patrons, "patron_record_id", "left_semi"))
-                        .filter(F.col("batch_id") == batch_id).persist())
+            nearby = holds.filter(F.col("placed_date").isin(days)).join(patrons, "patron_record_id", "left_semi")
+            sessions = hold_sessions(nearby).filter(F.col("batch_id") == batch_id).persist()
             reached = sessions.select(F.explode(F.array(utc_date(F.col("session_start") - gap),
                                                         utc_date(F.col("session_end") + gap)))).distinct()
             more = {r[0] for r in reached.collect()} - days
