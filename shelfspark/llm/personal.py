@@ -5,8 +5,8 @@ numbers) always count.  People write such data in other ways too.  So generators
 propose every stretch that might be some, overlapping ones included, and gradient
 boosted trees score each by its format and by the words around it.
 
-The trees learn from the corpus itself: proposals that a pattern confirms against
-all others.  The marks that only the patterns insist on, such as the plus sign of a
+The trees learn from the whole corpus: proposals that a pattern confirms against
+all others, counted by their features.  The marks that only the patterns insist on, such as the plus sign of a
 phone number, are no features, so the same data written without them scores alike.
 Limits are set on held-out proposals: above a limit nearly all must be confirmed ones.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,11 +25,18 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.secrets import redact
 from shelfspark.llm.tasks import map_batches
+from shelfspark.sinks.tables import staged
 
 KINDS = ("email", "ip", "card", "phone", "like_email", "like_number")
 
-# Rows that the trees are fitted on, and documents these come from (about so many), at most.
-SAMPLE_ROWS, SAMPLE_DOCUMENTS = 30_000, 100_000
+# Distinct rows of features that one process adds up; when there are more, Spark's tasks share them.
+ROWS_AT_ONCE = 100_000
+
+# Slopes are added up in whole steps of this size, so that their order, and thus the partitioning, hardly ever matters.
+SLOPE_STEP = 2.0**-20
+
+# Limits are multiples of this.
+LIMIT_STEP = 2.0**-14
 
 # Share of proposals above a limit that the patterns must confirm, and how many there must be to tell.
 PRECISION, LEAST_CONFIRMED = 0.97, 30
@@ -144,44 +151,94 @@ class BoostedTrees(NamedTuple):
     leaf: np.ndarray
     prior: float
 
-    def __call__(self, rows: np.ndarray) -> np.ndarray:
-        """The probability for each row of features."""
+    def odds(self, rows: np.ndarray) -> np.ndarray:
+        """The log odds for each row of features."""
         odds = np.full(len(rows), self.prior)
-        every, depth = np.arange(len(rows)), (self.leaf.shape[1]).bit_length() - 1
         for feature, cut, leaf in zip(self.feature, self.cut, self.leaf):
-            node = np.zeros(len(rows), dtype=np.int64)
-            for _ in range(depth):
-                node = 2 * node + 1 + (rows[every, feature[node]] > cut[node])
-            odds += leaf[node - len(feature)]
-        return 1 / (1 + np.exp(-odds))
-
-
-def boost(rows: np.ndarray, truth: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.2,
-          penalty: float = 1.0) -> BoostedTrees:
-    """Fits boosted trees for 0/1 ``truth``; features are whole numbers from 0 to 63."""
-    n, width = rows.shape
-    prior = float(np.log((truth.sum() + 0.5) / (n - truth.sum() + 0.5)))
-    odds, cells = np.full(n, prior), rows.astype(np.int64) + 64 * np.arange(width)
-    found = []
-    for _ in range(trees):
-        chance = 1 / (1 + np.exp(-odds))
-        slope, weight = chance - truth, chance * (1 - chance)
-        node, feature, cut = np.zeros(n, dtype=np.int64), [], []
+            odds += leaf[descend(rows, feature, cut)]
+        return odds
+
+    def __call__(self, rows: np.ndarray) -> np.ndarray:
+        """The probability for each row of features."""
+        return 1 / (1 + np.exp(-self.odds(rows)))
+
+
+def descend(rows: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """The node of each row, from 0, on the level below the given nodes of a tree."""
+    node, every = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
+    for _ in range(len(feature).bit_length()):
+        node = 2 * node + 1 + (rows[every, feature[node]] > cut[node])
+    return node - len(feature)
+
+
+def slope_sums(rows: np.ndarray, count: np.ndarray, confirmed: np.ndarray, odds: np.ndarray, feature: np.ndarray,
+               cut: np.ndarray) -> np.ndarray:
+    """Slopes and weights of the loss, added up by node of a tree begun, feature and value."""
+    width, chance = rows.shape[1], 1 / (1 + np.exp(-odds))
+    places = (64 * (width * descend(rows, feature, cut)[:, None] + np.arange(width)) + rows).ravel()
+    return np.array([np.bincount(places, np.repeat(np.rint(values / SLOPE_STEP), width), 64 * width * (len(feature) + 1))
+                     for values in (count * chance - confirmed, count * chance * (1 - chance))]).reshape(2, -1, width, 64)
+
+
+def grow(sums: Callable[[BoostedTrees, np.ndarray, np.ndarray], np.ndarray], count: float, confirmed: float, trees: int = 60,
+         depth: int = 4, rate: float = 0.2, penalty: float = 1.0) -> BoostedTrees:
+    """Fits boosted trees to ``confirmed`` of ``count`` rows.
+
+    ``sums`` gives the ``slope_sums`` of all rows for the finished trees and the nodes of the next one.
+    """
+    prior = float(np.log((confirmed + 0.5) / (count - confirmed + 0.5)))
+    feature, cut = np.zeros((2, trees, (1 << depth) - 1), dtype=np.int64)
+    leaf = np.zeros((trees, 1 << depth))
+    for tree in range(trees):
+        done = BoostedTrees(feature[:tree], cut[:tree], leaf[:tree], prior)
         for level in range(depth):
-            places = (node[:, None] * (64 * width) + cells).ravel()
-            below = [np.bincount(places, np.repeat(values, width), (64 * width) << level).reshape(-1, width, 64).cumsum(axis=2)
-                     for values in (slope, weight)]
-            left, right = below, [values[:, :, -1:] - values for values in below]
-            gain = sum(s**2 / (w + penalty) for s, w in (left, right)).reshape(1 << level, -1)
-            best = gain.argmax(axis=1)
-            feature += (best // 64).tolist()
-            cut += (best % 64).tolist()
-            node = 2 * node + (rows[np.arange(n), (best // 64)[node]] > (best % 64)[node])
-        sums = [np.bincount(node, values, 1 << depth) for values in (slope, weight)]
-        leaf = -rate * sums[0] / (sums[1] + penalty)
-        odds += leaf[node]
-        found.append((feature, cut, leaf))
-    return BoostedTrees(*[np.array(column) for column in zip(*found)], prior)
+            nodes = (1 << level) - 1
+            below = SLOPE_STEP * sums(done, feature[tree, :nodes], cut[tree, :nodes]).cumsum(axis=3)
+            above = below[..., -1:] - below
+            best = sum(s**2 / (w + penalty) for s, w in (below, above)).reshape(nodes + 1, -1).argmax(axis=1)
+            feature[tree, nodes:2 * nodes + 1], cut[tree, nodes:2 * nodes + 1] = best // 64, best % 64
+        at = np.arange(nodes + 1), best // 64, best % 64
+        slope, weight = np.stack([below[:, *at], above[:, *at]], axis=2).reshape(2, -1)
+        leaf[tree] = -rate * slope / (weight + penalty)
+    return BoostedTrees(feature, cut, leaf, prior)
+
+
+def boost(rows: np.ndarray, confirmed: np.ndarray, count: np.ndarray | None = None, **shape) -> BoostedTrees:
+    """Fits boosted trees; each row stands for ``count`` equal ones (1 by default), so many of them ``confirmed``.
+
+    Features are whole numbers from 0 to 63.
+    """
+    count = np.ones(len(rows)) if count is None else count
+    odds = np.zeros(len(rows))
+
+    def sums(done: BoostedTrees, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+        if not len(feature):  # a new tree: the one before it counts from now on
+            odds[:] = odds + done.leaf[-1][descend(rows, done.feature[-1], done.cut[-1])] if len(done.leaf) else done.prior
+        return slope_sums(rows, count, confirmed, odds, feature, cut)
+
+    return grow(sums, count.sum(), confirmed.sum(), **shape)
+
+
+def _columns(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, counts and confirmed counts."""
+    rows = np.frombuffer(b"".join(batch.column("features").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+    return rows, batch.column("n").to_numpy(), batch.column("confirmed").to_numpy()
+
+
+def boost_shared(groups: DataFrame, distinct: int, count: int, confirmed: int, **shape) -> BoostedTrees:
+    """``boost`` for any number of ``distinct`` rows (features, n, confirmed): tasks add up their shares for each level."""
+    groups = groups.coalesce(-(-distinct // ROWS_AT_ONCE))
+
+    def sums(done: BoostedTrees, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(slope_sums(*columns, done.odds(columns[0]), feature, cut) for columns in map(_columns, batches) if len(columns[0]))
+            if np.ndim(total):
+                yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+
+        parts = groups.transform(map_batches, run, "sums binary").toArrow()["sums"].to_pylist()
+        return sum(np.frombuffer(part) for part in parts).reshape(2, len(feature) + 1, -1, 64)
+
+    return grow(sums, count, confirmed, **shape)
 
 
 class Detector(NamedTuple):
@@ -191,26 +248,32 @@ class Detector(NamedTuple):
     limits: dict[int, float]
 
 
-def calibrate(scores: np.ndarray, confirmed: np.ndarray) -> float:
-    """The lowest score, 0.5 at least, from which on PRECISION of the proposals are confirmed; above 1 if there is none."""
+def calibrate(scores: np.ndarray, confirmed: np.ndarray, count: np.ndarray | None = None) -> float:
+    """The lowest score, 0.5 at least, from which on PRECISION of the proposals are confirmed; above 1 if there is none.
+
+    A score may stand for ``count`` proposals, so many of them ``confirmed``.
+    """
     order = np.argsort(-scores, kind="stable")
     right = np.cumsum(confirmed[order])
+    proposed = np.cumsum(np.ones(len(order)) if count is None else count[order])
     last = np.append(scores[order][1:] < scores[order][:-1], True)  # equal scores count together
-    fine = np.flatnonzero(last & (right >= PRECISION * np.arange(1, len(order) + 1)) & (right >= LEAST_CONFIRMED))
+    fine = np.flatnonzero(last & (right >= PRECISION * proposed) & (right >= LEAST_CONFIRMED))
     return max(0.5, float(scores[order][fine[-1]])) if len(fine) else 2.0
 
 
-def fit(rows: np.ndarray, confirmed: np.ndarray, held_out: np.ndarray) -> Detector:
-    """Trees from most of the rows, and limits from the held-out ones."""
-    learned = ~held_out
-    if len(np.unique(confirmed[learned])) < 2:
-        return Detector(None, {})
-    trees = boost(rows[learned], confirmed[learned].astype(np.float64))
-    limits = {}
-    for order in (4, 5):
-        at = held_out & (rows[:, 0] == order)
-        limits[order] = calibrate(trees(rows[at]), confirmed[at])
-    return Detector(trees, limits)
+def held_out_limits(groups: DataFrame, trees: BoostedTrees) -> dict[int, float]:
+    """The limit of each kind of proposal, from the scores of ``groups`` (features, n, confirmed)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, count, confirmed = _columns(batch)
+            if len(rows):
+                steps = np.floor(trees(rows) / LIMIT_STEP).astype(np.int64)
+                yield pa.RecordBatch.from_pydict({"kind": rows[:, 0].astype(np.int64), "step": steps, "n": count, "confirmed": confirmed})
+
+    scored = (groups.transform(map_batches, run, "kind bigint, step bigint, n bigint, confirmed bigint")
+              .groupBy("kind", "step").agg(F.sum("n").alias("n"), F.sum("confirmed").alias("confirmed")).toArrow())
+    kind, step, count, confirmed = (scored[name].to_numpy() for name in ("kind", "step", "n", "confirmed"))
+    return {k: calibrate(step[kind == k] * LIMIT_STEP, confirmed[kind == k], count[kind == k]) for k in (4, 5)}
 
 
 def _covered(text: str, spans: list[Span]) -> bytearray:
@@ -234,24 +297,31 @@ def labelled_proposals(text: str) -> Iterator[tuple[list[int], bool]]:
 
 
 def learn_detector(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Detector:
-    """Fits the detector on proposals from a bounded sample of documents, chosen by a hash of their ids."""
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
-    key = F.xxhash64(F.col(id_col).cast("string"), F.lit("personal"))
-    drawn = docs.filter(F.pmod(key, F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    out = pa.schema([("key", pa.int64()), ("features", pa.binary()), ("confirmed", pa.bool_())])
+    """Fits the detector on the proposals of all documents; a fifth of these, by a hash of their ids, sets the limits."""
+    out = pa.schema([("held_out", pa.bool_()), ("features", pa.binary()), ("confirmed", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(key, bytes(min(v, 63) for v in values), confirmed)
-                    for key, text in zip(batch.column(0).to_pylist(), batch.column(1))
+            rows = [(held_out, bytes(min(v, 63) for v in values), confirmed)
+                    for held_out, text in zip(batch.column(0).to_pylist(), batch.column(1))
                     for values, confirmed in labelled_proposals(text.as_py() or "")]
             yield pa.RecordBatch.from_pylist([dict(zip(out.names, row)) for row in rows], schema=out)
 
-    found = drawn.select(key.alias("key"), F.col(text_col).cast("string").alias("text")).transform(
-        map_batches, run, "key bigint, features binary, confirmed boolean")
-    table = found.orderBy("key", "features", "confirmed").limit(SAMPLE_ROWS).toArrow()
-    rows = np.frombuffer(b"".join(table["features"].to_pylist()), np.uint8).reshape(-1, N_FEATURES)
-    return fit(rows, table["confirmed"].to_numpy(), table["key"].to_numpy() // (1 << 20) % 5 == 0)
+    key = F.xxhash64(F.col(id_col).cast("string"), F.lit("personal"))
+    held_out = F.pmod(F.shiftright(key, 20), F.lit(5)) == 0
+    groups = staged(docs.select(held_out.alias("held_out"), F.col(text_col).cast("string").alias("text"))
+                    .transform(map_batches, run, "held_out boolean, features binary, confirmed boolean")
+                    .groupBy("held_out", "features").agg(F.count(F.lit(1)).alias("n"), F.count_if("confirmed").alias("confirmed")))
+    learned = groups.filter(~F.col("held_out"))
+    distinct, count, confirmed = learned.agg(F.count(F.lit(1)), F.sum("n"), F.sum("confirmed")).first()
+    if not count or confirmed in (0, count):
+        return Detector(None, {})
+    if distinct > ROWS_AT_ONCE:
+        trees = boost_shared(learned, distinct, count, confirmed)
+    else:
+        rows, counts, right = _columns(learned.toArrow())
+        trees = boost(rows, right, counts)
+    return Detector(trees, held_out_limits(groups.filter("held_out"), trees))
 
 
 def find_personal_data(texts: list[str | None], detector: Detector) -> list[list[Span]]:

@@ -77,6 +77,31 @@ def test_boosted_trees_learn_features_that_count_together_only():
     assert ((trees(rows[3000:]) > 0.5) == truth[3000:]).mean() > 0.95
 
 
+def test_every_document_counts_for_the_detector(spark):
+    """Few addresses among very many other numbers suffice, wherever they are."""
+    numbers = " ".join(f"x {n}" for n in range(10_000_000, 10_000_150))
+    docs = spark.createDataFrame([(i, numbers if i % 3 else f"Write to ann.{i}@mail.example.com today") for i in range(600)],
+                                 "doc_id bigint, text string")
+    found = personal.find_personal_data(["Write to ann.12 (at) mail.example.com today"], personal.learn_detector(docs))
+    assert [str(s) for s in found[0]] == ["like_email:9:37"]
+
+
+def test_tasks_fit_the_same_trees_together(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = np.unique(rng.integers(0, 64, (3000, 4)).astype(np.uint8), axis=0)
+    count = rng.integers(1, 9, len(rows))
+    confirmed = np.where((rows[:, 1] > 20) ^ (rows[:, 3] > 40), count, rng.integers(0, 2, len(rows)))
+    repeated = np.repeat(np.arange(len(rows)), count)
+    single = np.concatenate([np.arange(n) < c for n, c in zip(count, confirmed)])
+    groups = spark.createDataFrame([(bytes(r), int(n), int(c)) for r, n, c in zip(rows, count, confirmed)],
+                                   "features binary, n bigint, confirmed bigint").repartition(7)
+    monkeypatch.setattr(personal, "ROWS_AT_ONCE", 900)
+    shared = personal.boost_shared(groups, len(rows), int(count.sum()), int(confirmed.sum()), trees=4)
+    for trees in (personal.boost(rows, confirmed, count, trees=4), personal.boost(rows[repeated], single, trees=4)):
+        assert np.array_equal(trees.feature, shared.feature) and np.array_equal(trees.cut, shared.cut)
+        assert np.allclose(trees.leaf, shared.leaf, atol=1e-4)
+
+
 def test_limits_keep_their_precision():
     rng = np.random.default_rng(1)
     scores = rng.random(5000)
