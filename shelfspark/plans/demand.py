@@ -6,12 +6,12 @@ Holds count for titles as in ``shelfspark.plans.holds``.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import day_start, in_days, resolve_as_of, resolve_date, utc_date
+from shelfspark.operators.relational import top_k_per_group
 from shelfspark.plans.holds import bib_counts, holds_per_record, resolve_to_bib
 from shelfspark.session import work_dir
 from shelfspark.sinks.tables import overwrite_partitions, read_table, staged
@@ -26,29 +26,65 @@ WATCH_DAYS, BASELINE_DAYS, LEAST_BASELINE = 70, 28, 4
 HOLD_WEIGHT, SURGE_SCORE = 14, 70
 
 
+# Titles on a patron's list beyond which it is a long one, whose pairs are built only where needed.
+LONG_LIST = 200
+
+
+def _longest_lists(requests: DataFrame, min_patrons: int) -> tuple[DataFrame, DataFrame]:
+    """Requests of patrons with long lists, and per title the ``min_patrons`` - 1 longest of these lists."""
+    long = requests.groupBy("patron_record_id").agg(F.count(F.lit(1)).alias("titles")).filter(F.col("titles") > LONG_LIST)
+    listed = staged(requests.join(long, "patron_record_id"))
+    longest = top_k_per_group(listed, ["bib_record_id"], [F.desc("titles"), F.col("patron_record_id")], min_patrons - 1,
+                              salt_column="patron_record_id")
+    # at most min_patrons - 1 entries a title
+    return listed.drop("titles"), staged(longest.groupBy("bib_record_id").agg(F.collect_list("patron_record_id").alias("longest")))
+
+
+def _pairs_on_lists(requests: DataFrame, longest: DataFrame) -> DataFrame:
+    """A row for each patron and pair of titles on their list, without titles that have this list among their ``longest``.
+
+    ``left_out`` is the number of lists left out for one of the titles or both.
+    """
+    kept = (requests.join(longest, "bib_record_id", "left")
+            .filter(~F.coalesce(F.array_contains("longest", F.col("patron_record_id")), F.lit(False))))
+    other = kept.select("patron_record_id", F.col("bib_record_id").alias("other_bib_record_id"), F.col("longest").alias("other_longest"))
+    return (kept.join(other, "patron_record_id").filter(F.col("bib_record_id") < F.col("other_bib_record_id"))
+            .select("bib_record_id", "other_bib_record_id", F.size(_either("longest", "other_longest")).alias("left_out")))
+
+
+def _either(one: str, other: str) -> Column:
+    """The entries of two arrays, each of which may be null."""
+    return F.coalesce(F.array_union(one, other), F.col(one), F.col(other), F.array().cast("array<bigint>"))
+
+
 def titles_requested_together(spark: SparkSession, source, min_patrons: int = 3) -> DataFrame:
     """Pairs of titles that at least ``min_patrons`` patrons have both requested, with their similarity.
 
-    Most pairs come up once or twice, so pairs are first counted by a hash of both
-    titles; only pairs whose hash comes up often enough are then counted exactly.
-    The join on the patron has adaptive execution split patrons with very many holds.
+    A list of titles has a square number of pairs, most of which no other patron shares.
+    So each title is first left out of the longest lists that it is on, one fewer than
+    ``min_patrons``: of the patrons who share a pair, the one with the shortest list still
+    yields it.  The lists left out are then looked up for the pairs that they can decide.
     """
     tables = library_tables(spark, source)
     holds = tables.holds.select("patron_record_id", "record_id").distinct()
-    requests = (resolve_to_bib(holds, tables).filter(F.col("bib_record_id").isNotNull())
-                .select("patron_record_id", "bib_record_id").distinct())
-    patrons = requests.groupBy("bib_record_id").agg(F.count(F.lit(1)).alias("patrons")).filter(F.col("patrons") >= min_patrons)
-    requests = staged(requests.join(patrons.select("bib_record_id"), "bib_record_id"))
-    titles = F.count(F.lit(1))
-    built = requests.groupBy("patron_record_id").agg((titles * (titles - 1) / 2).alias("n")).agg(F.sum("n")).first()[0] or 1
-    other = requests.select("patron_record_id", F.col("bib_record_id").alias("other_bib_record_id"))
-    hashes = F.lit(1 << max(10, math.ceil(math.log2(built))))  # about as many as there are pairs
-    pairs = (requests.join(other, "patron_record_id").filter(F.col("bib_record_id") < F.col("other_bib_record_id"))
-             .select("bib_record_id", "other_bib_record_id",
-                     F.pmod(F.xxhash64("bib_record_id", "other_bib_record_id"), hashes).alias("hash")))
-    often = pairs.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_patrons).select("hash")
-    together = (pairs.join(often, "hash", "left_semi").groupBy("bib_record_id", "other_bib_record_id")
-                .agg(F.count(F.lit(1)).alias("patrons")).filter(F.col("patrons") >= min_patrons))
+    requests = staged(resolve_to_bib(holds, tables).filter(F.col("bib_record_id").isNotNull())
+                      .select("patron_record_id", "bib_record_id").distinct())
+    patrons = staged(requests.groupBy("bib_record_id").agg(F.count(F.lit(1)).alias("patrons")).filter(F.col("patrons") >= min_patrons))
+    requests = requests.join(patrons.select("bib_record_id"), "bib_record_id")
+    listed, longest = _longest_lists(requests, min_patrons)
+    pair = ["bib_record_id", "other_bib_record_id"]
+    found = staged(_pairs_on_lists(requests, longest).groupBy(pair)
+                   .agg(F.count(F.lit(1)).alias("n"), F.max("left_out").alias("left_out"))
+                   .filter(F.col("n") + F.col("left_out") >= min_patrons))
+    other_longest = longest.select(F.col("bib_record_id").alias("other_bib_record_id"), F.col("longest").alias("other_longest"))
+    other_listed = listed.withColumnRenamed("bib_record_id", "other_bib_record_id")
+    more = (found.filter(F.col("left_out") > 0).join(longest, "bib_record_id", "left").join(other_longest, "other_bib_record_id", "left")
+            .select(*pair, F.explode(_either("longest", "other_longest")).alias("patron_record_id"))
+            .join(listed, ["patron_record_id", "bib_record_id"], "left_semi")
+            .join(other_listed, ["patron_record_id", "other_bib_record_id"], "left_semi")
+            .groupBy(pair).agg(F.count(F.lit(1)).alias("more")))
+    together = (found.join(more, pair, "left").select(*pair, (F.col("n") + F.coalesce("more", F.lit(0))).alias("patrons"))
+                .filter(F.col("patrons") >= min_patrons))
     either = F.col("bib_patrons") + F.col("other_patrons") - F.col("patrons")
     return (together.join(patrons.withColumnRenamed("patrons", "bib_patrons"), "bib_record_id")
             .join(patrons.select(F.col("bib_record_id").alias("other_bib_record_id"), F.col("patrons").alias("other_patrons")),

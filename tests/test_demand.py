@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shelfspark.plans import demand, matching
+from shelfspark.sources.schema import TABLE_SCHEMAS
+from shelfspark.sources.tables import LibraryTables
 
 
 def test_title_matches_equal_a_comparison_of_all(spark):
@@ -55,3 +57,38 @@ def test_patron_reach_comes_from_stored_summaries(spark, sf001):
         expected |= {(dt.date.fromisoformat(start), dt.date.fromisoformat(end), r[0]): r[1] for r in exact.collect()}
     assert found.keys() == expected.keys()
     assert all(abs(found[key] - n) <= 0.05 * n for key, n in expected.items())
+
+
+def library_of_requests(spark, requests):
+    """A made-up library in which each (patron, title) of ``requests`` is a hold."""
+    sides = requests.toDF("patron", "title")
+    filled = {"holds": sides.select(F.col("patron").alias("patron_record_id"), F.col("title").alias("record_id")),
+              "record_metadata": sides.select(F.col("title").alias("id")).distinct().withColumn("record_type_code", F.lit("b"))}
+
+    def read(name):
+        rows, schema = filled.get(name, spark.range(0).select()), TABLE_SCHEMAS[name]
+        return rows.select([(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+
+    return LibraryTables(spark, read, "made-up library")
+
+
+def test_titles_on_long_lists_are_paired_like_all_others(spark, monkeypatch):
+    monkeypatch.setattr(demand, "LONG_LIST", 4)
+    rng = np.random.default_rng(4)
+    lists = {p: set(rng.choice(40, min(40, 1 + int(rng.pareto(0.7) * 2)), replace=False).tolist()) for p in range(60)}
+    lists |= {100: set(range(40)), 101: set(range(0, 40, 2)), 102: {*range(0, 40, 3), 77, 78}, 103: {77, 78, 79}, 104: {77, 78, 79}}
+    tables = library_of_requests(spark, spark.createDataFrame([(p, t) for p, titles in lists.items() for t in titles]))
+    holders = {t: {p for p, titles in lists.items() if t in titles} for t in set().union(*lists.values())}
+    for least in (1, 2, 3, 5):
+        expected = {(a, b): (len(holders[a] & holders[b]), len(holders[a]), len(holders[b])) for a in holders for b in holders
+                    if a < b and len(holders[a] & holders[b]) >= least}
+        rows = [tuple(r) for r in demand.titles_requested_together(spark, tables, least).collect()]
+        assert len(rows) == len(expected) and {r[:2]: r[2:5] for r in rows} == expected
+
+
+def test_a_very_long_list_adds_no_square_number_of_pairs(spark):
+    titles = spark.range(3000).withColumnRenamed("id", "bib_record_id")
+    short = titles.select((F.expr("bib_record_id div 5") + 1).alias("patron_record_id"), "bib_record_id")
+    requests = short.union(titles.select(F.lit(0).cast("bigint"), "bib_record_id"))
+    _, longest = demand._longest_lists(requests, 3)
+    assert demand._pairs_on_lists(requests, longest).count() == 600 * 10
